@@ -76,23 +76,23 @@ def attach_country_code(
     joined = records.join(overrides, on_override, "left").join(
         aliases, alias_key(F.col(name_col)) == F.col("_alias"), "left"
     )
-    return joined.withColumns(
-        {
-            "country_code": F.coalesce(F.col("_ov_code"), F.col("_alias_code")),
-            "code_source": F.when(F.col("_ov_code").isNotNull(), F.lit("override")).when(
-                F.col("_alias_code").isNotNull(), F.lit("registry")
-            ),
-        }
-    ).drop("_ov_profile", "_ov_name", "_ov_code", "_alias", "_alias_code")
+    return joined.select(
+        *[F.col(c) for c in records.columns],
+        F.coalesce(F.col("_ov_code"), F.col("_alias_code")).alias("country_code"),
+        F.when(F.col("_ov_code").isNotNull(), F.lit("override"))
+        .when(F.col("_alias_code").isNotNull(), F.lit("registry"))
+        .alias("code_source"),
+    )
 
 
 def attach_income_group(records: DataFrame, dims: Dimensions) -> DataFrame:
     """Add `income_group`, the metadata `region` and `has_metadata` by country code."""
     meta = dims.metadata_by_code()
-    return (
-        records.join(meta, F.col("country_code") == F.col("_meta_code"), "left")
-        .withColumn("has_metadata", F.col("_meta_code").isNotNull())
-        .drop("_meta_code")
+    return records.join(meta, F.col("country_code") == F.col("_meta_code"), "left").select(
+        *[F.col(c) for c in records.columns],
+        "region",
+        "income_group",
+        F.col("_meta_code").isNotNull().alias("has_metadata"),
     )
 
 

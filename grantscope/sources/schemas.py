@@ -94,7 +94,40 @@ ENRICHED_DDL = (
     "country_code string, income_group string"
 )
 
+# Declared layouts of the landed Parquet tables.
+WIDE_TABLE_DDL = ", ".join(f"{n} string" for n in WIDE_FIELDS) + ", file_id bigint, record_no bigint"
+
+NARROW_TABLE_DDL = (
+    "pid string, regionname string, countryname string, boardapprovaldate timestamp, "
+    "closingdate timestamp, "
+    + ", ".join(f"{n} int" for n in AMOUNT_FIELDS)
+    + ", file_id bigint, record_no bigint"
+)
+
+EXPORT_FILES_DDL = (
+    "file_id bigint, file_path string, layout string, exported_at timestamp, "
+    "arrived_at timestamp, declared_records bigint, byte_size bigint"
+)
+
+METADATA_DDL = (
+    "country_code string, region string, income_group string, special_notes string, "
+    "table_name string"
+)
+
+REGISTRY_DDL = (
+    "alpha_3 string, alpha_2 string, numeric_code string, name string, official_name string, "
+    "common_name string"
+)
+
+OVERRIDES_DDL = "profile string, countryname string, country_code string, kind string"
+
 __all__ = [
+    "EXPORT_FILES_DDL",
+    "METADATA_DDL",
+    "NARROW_TABLE_DDL",
+    "OVERRIDES_DDL",
+    "REGISTRY_DDL",
+    "WIDE_TABLE_DDL",
     "AMOUNT_FIELDS",
     "DATE_FIELDS",
     "ENRICHED_DDL",

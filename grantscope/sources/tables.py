@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions import alias_key
+from grantscope.sources.schemas import (
+    EXPORT_FILES_DDL,
+    METADATA_DDL,
+    NARROW_TABLE_DDL,
+    OVERRIDES_DDL,
+    REGISTRY_DDL,
+    WIDE_TABLE_DDL,
+)
 
 PROFILES = ("pipeline", "notebook", "corrected")
 DEFAULT_PROFILE = "corrected"
@@ -25,8 +33,19 @@ BROADCAST_ROW_LIMIT = 200_000
 # Registry fields that a name or code may match, ignoring letter case.
 ALIAS_FIELDS = ["alpha_2", "alpha_3", "numeric_code", "name", "official_name", "common_name"]
 
+# Declared layouts of the landed tables; reading with them skips schema inference.
+TABLE_SCHEMAS = {
+    "projects": WIDE_TABLE_DDL,
+    "projects_narrow": NARROW_TABLE_DDL,
+    "export_files": EXPORT_FILES_DDL,
+    "country_metadata": METADATA_DDL,
+    "iso_registry": REGISTRY_DDL,
+    "name_overrides": OVERRIDES_DDL,
+}
+
 _row_counts: dict[tuple[str, str], int] = {}
 _row_counts_lock = threading.Lock()
+_dimensions: dict[tuple[str, str], "Dimensions"] = {}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,8 +53,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a table folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """One Parquet table of a table folder, under its declared layout when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def read_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +104,23 @@ class Dimensions:
     broadcast_limit: int = BROADCAST_ROW_LIMIT
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def small(self, bound: int | None) -> bool:
+        return bound is not None and bound <= self.broadcast_limit
+
     def bounded(self, df: DataFrame, bound: int | None) -> DataFrame:
         """Broadcast `df` when its proven row bound is small, else leave it to Spark."""
-        if bound is not None and bound <= self.broadcast_limit:
+        if self.small(bound):
             return F.broadcast(df)
         return df
 
+    def gathered(self, df: DataFrame, bound: int | None) -> DataFrame:
+        """`df` in one partition when it is small, so grouping it needs no shuffle.
+
+        A bounded dimension is cheaper to deduplicate in one task than through
+        an exchange; a large one keeps its partitions.
+        """
+        return df.coalesce(1) if self.small(bound) else df
+
     def metadata_by_code(self) -> DataFrame:
         """One row per country code: `_meta_code`, `region`, `income_group`.
 
@@ -96,7 +129,8 @@ class Dimensions:
         """
         if "metadata" not in self._cache:
             m = (
-                self.metadata.where(F.col("country_code").isNotNull())
+                self.gathered(self.metadata, self.metadata_rows)
+                .where(F.col("country_code").isNotNull())
                 .groupBy(F.col("country_code").alias("_meta_code"))
                 .agg(
                     F.min(F.struct("income_group", "region")).alias("_m"),
@@ -118,7 +152,7 @@ class Dimensions:
         smallest code, so rows are never multiplied.
         """
         if "aliases" not in self._cache:
-            pairs = self.registry.select(
+            pairs = self.gathered(self.registry, self.registry_rows).select(
                 F.col("alpha_3").alias("_alias_code"),
                 F.explode(F.array(*[alias_key(F.col(c)) for c in ALIAS_FIELDS])).alias("_alias"),
             ).where(F.col("_alias").isNotNull())
@@ -141,7 +175,7 @@ class Dimensions:
     def overrides_all(self) -> DataFrame:
         """Exact-name overrides of every profile: `_ov_profile`, `_ov_name`, `_ov_code`."""
         if "overrides_all" not in self._cache:
-            o = self.overrides.groupBy(
+            o = self.gathered(self.overrides, self.overrides_rows).groupBy(
                 F.col("profile").alias("_ov_profile"), F.col("countryname").alias("_ov_name")
             ).agg(F.min("country_code").alias("_ov_code"))
             self._cache["overrides_all"] = self.bounded(o, self.overrides_rows)
@@ -152,7 +186,8 @@ class Dimensions:
         key = ("overrides", profile)
         if key not in self._cache:
             o = (
-                self.overrides.where(F.col("profile") == F.lit(profile))
+                self.gathered(self.overrides, self.overrides_rows)
+                .where(F.col("profile") == F.lit(profile))
                 .groupBy(F.col("countryname").alias("_ov_name"))
                 .agg(F.min("country_code").alias("_ov_code"))
             )
@@ -160,16 +195,23 @@ class Dimensions:
         return self._cache[key]
 
 
-def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
-    """Read the three dimension tables of a table folder and bound their sizes."""
+def load_dimensions(spark: SparkSession, folder: str, refresh: bool = False) -> Dimensions:
+    """Read the three dimension tables of a table folder and bound their sizes.
+
+    The dimensions are fixed lookup lists, so they are read and counted once
+    per application and folder; `refresh=True` reads them again.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    with _row_counts_lock:
+        if not refresh and key in _dimensions:
+            return _dimensions[key]
     tables = {}
     counts = {}
     for name in ("country_metadata", "iso_registry", "name_overrides"):
-        path = table_path(folder, name)
-        df = spark.read.parquet(path)
+        df = read_table(spark, folder, name)
         tables[name] = df
-        counts[name] = counted_rows(spark, path, df)
-    return Dimensions(
+        counts[name] = df.count() if refresh else counted_rows(spark, table_path(folder, name), df)
+    dims = Dimensions(
         metadata=tables["country_metadata"],
         registry=tables["iso_registry"],
         overrides=tables["name_overrides"],
@@ -177,3 +219,6 @@ def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
         registry_rows=counts["iso_registry"],
         overrides_rows=counts["name_overrides"],
     )
+    with _row_counts_lock:
+        _dimensions[key] = dims
+    return dims
