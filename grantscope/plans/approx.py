@@ -111,3 +111,12 @@ def suggest_codes_for_unresolved(
     return names.join(nearest, "query", "left").select(
         "countryname", F.col("alpha_3").alias("suggested_code"), "distance"
     )
+
+
+# Check of the heavy-spelling report, as a DuckDB statement over the landed tables
+# (the counts here are exact, so they equal the exact statement).
+APPROX_HEAVY_COUNTRY_NAMES_SQL = """WITH c AS (
+  SELECT countryname, count(*) AS approx_records FROM projects
+  WHERE record_no > 3 AND countryname IS NOT NULL GROUP BY countryname)
+SELECT countryname, approx_records FROM c
+WHERE approx_records >= 0.01 * (SELECT sum(approx_records) FROM c)"""
