@@ -120,3 +120,22 @@ APPROX_HEAVY_COUNTRY_NAMES_SQL = """WITH c AS (
   WHERE record_no > 3 AND countryname IS NOT NULL GROUP BY countryname)
 SELECT countryname, approx_records FROM c
 WHERE approx_records >= 0.01 * (SELECT sum(approx_records) FROM c)"""
+
+
+def predict_income_group_learned(spark: SparkSession, folder: str) -> DataFrame:
+    """Unclassified enriched records with an income group predicted by a learned model.
+
+    The model is fitted on every classified record; see `operators.learn`.
+    """
+    from grantscope.operators import learn
+    from grantscope.sources.schemas import ENRICHED_FIELDS
+
+    rows = enriched_rows(spark, folder)
+    carried = [*ENRICHED_FIELDS, *learn.CATEGORICAL]
+    carried = list(dict.fromkeys(carried))
+    classified = rows.where(F.col("income_group").isNotNull()).select(*carried)
+    model = learn.fit_income_model(classified)
+    unclassified = rows.where(F.col("income_group").isNull()).select(*carried)
+    return learn.predict_income(model, unclassified).select(
+        *ENRICHED_FIELDS, "predicted_income_group", "probability"
+    )
