@@ -227,3 +227,28 @@ PID_VERSIONS_SQL = f"""WITH {_KEPT}
 SELECT pid, count(*) AS records, count(DISTINCT ({_VERSION})) AS versions,
   count(DISTINCT file_id) AS files
 FROM kept GROUP BY pid HAVING count(DISTINCT ({_VERSION})) >= 2"""
+
+
+def unresolved_grants_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: kept records and grant money whose country resolves to no code.
+
+    Points at the exports whose spellings need new overrides; files without
+    unresolved records do not appear.
+    """
+    return (
+        enriched_rows(spark, folder)
+        .where(F.col("country_code").isNull())
+        .groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("countryname").alias("names"),
+            F.sum("grantamt").alias("total_grant"),
+        )
+    )
+
+
+UNRESOLVED_GRANTS_BY_FILE_SQL = with_enriched(
+    """SELECT file_id, count(*) AS records, count(DISTINCT countryname) AS names,
+  CAST(sum(grantamt) AS BIGINT) AS total_grant
+FROM enriched_all WHERE country_code IS NULL GROUP BY file_id"""
+)

@@ -439,3 +439,22 @@ SELECT e.pid, e.regionname, e.countryname, e.boardapprovaldate, e.closingdate, e
   e.income_group IS NULL AND m.mode IS NOT NULL AS imputed
 FROM enriched_all e LEFT JOIN modes m ON e.regionname IS NOT DISTINCT FROM m.regionname"""
 )
+
+
+def grants_by_lender_region_and_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Grants by the lender's region name against the metadata region and income group.
+
+    Shows where the lender's region of a project and the metadata region of
+    its resolved country disagree, and how much money sits in each cell.
+    """
+    return (
+        enriched_rows(spark, folder)
+        .groupBy("regionname", "region", "income_group")
+        .agg(_count(), F.sum("grantamt").alias("total_grant"))
+    )
+
+
+GRANTS_BY_LENDER_REGION_AND_INCOME_SQL = with_enriched(
+    """SELECT regionname, region, income_group, count(*) AS records,
+  CAST(sum(grantamt) AS BIGINT) AS total_grant FROM enriched_all GROUP BY ALL"""
+)

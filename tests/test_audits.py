@@ -21,6 +21,7 @@ CASES = [
     (a.amount_consistency_check, a.AMOUNT_CONSISTENCY_CHECK_SQL),
     (a.within_file_repeats, a.WITHIN_FILE_REPEATS_SQL),
     (a.pid_versions, a.PID_VERSIONS_SQL),
+    (a.unresolved_grants_by_file, a.UNRESOLVED_GRANTS_BY_FILE_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (b.env_category_by_region, b.ENV_CATEGORY_BY_REGION_SQL, False),
     (b.risk_rating_by_income, b.RISK_RATING_BY_INCOME_SQL, False),
     (b.impute_income_from_region, b.IMPUTE_INCOME_FROM_REGION_SQL, False),
+    (b.grants_by_lender_region_and_income, b.GRANTS_BY_LENDER_REGION_AND_INCOME_SQL, False),
 ]
 
 
