@@ -156,9 +156,8 @@ def repeats_within_file(records: DataFrame) -> DataFrame:
     return (
         records.where(F.col("record_no") > F.lit(PREAMBLE_RECORDS))
         .select("file_id", "record_no", "pid", digest.alias("_row"))
-        .groupBy("file_id", "_row")
+        .groupBy("file_id", "_row", "pid")
         .agg(
-            F.min("pid").alias("pid"),
             F.count_distinct("record_no").alias("copies"),
             F.min("record_no").alias("first_record_no"),
         )

@@ -42,7 +42,7 @@ def prepare(rows: DataFrame) -> DataFrame:
     )
 
 
-def income_pipeline(max_iter: int = 40, reg: float = 1e-3) -> Pipeline:
+def income_pipeline(max_iter: int = 25, reg: float = 1e-3) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep")
         for c in CATEGORICAL
@@ -70,8 +70,19 @@ def income_pipeline(max_iter: int = 40, reg: float = 1e-3) -> Pipeline:
 
 
 def fit_income_model(classified: DataFrame, **kwargs) -> PipelineModel:
-    """Fit on rows with a known `income_group`."""
-    return income_pipeline(**kwargs).fit(prepare(classified))
+    """Fit on rows with a known `income_group`.
+
+    The prepared rows are persisted (memory, spilling to disk) for the
+    length of the fit, since the indexers and every optimizer step read them;
+    the cache is released afterwards.
+    """
+    from pyspark import StorageLevel
+
+    prepared = prepare(classified).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return income_pipeline(**kwargs).fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def predict_income(model: PipelineModel, rows: DataFrame) -> DataFrame:

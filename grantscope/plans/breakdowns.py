@@ -22,12 +22,13 @@ def _count() -> F.Column:
 
 def grants_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Grant totals, records and name spellings per resolved country code."""
+    # The income group is a function of the code, so it is a grouping key:
+    # the aggregate then hashes instead of sorting every record.
     return (
         enriched_rows(spark, folder)
         .where(F.col("country_code").isNotNull())
-        .groupBy("country_code")
+        .groupBy("country_code", "income_group")
         .agg(
-            F.max("income_group").alias("income_group"),
             _count(),
             F.count_distinct("countryname").alias("names"),
             F.sum("grantamt").alias("total_grant"),
