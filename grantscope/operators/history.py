@@ -8,7 +8,7 @@ project with very many records never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.sources.schemas import AMOUNT_FIELDS, DATE_FIELDS
@@ -50,36 +50,86 @@ def latest_per_key(rows: DataFrame, key: str, order: list[str], payload: list[st
     )
 
 
-def change_log(versions: DataFrame) -> DataFrame:
+def _same_bucket(pid: str, bucket: str) -> Column:
+    """Null-safe match on (pid, bucket): a NULL pid is a project of its own."""
+    return F.col("pid").eqNullSafe(F.col(pid)) & F.col("_bucket").eqNullSafe(F.col(bucket))
+
+
+def change_log(versions: DataFrame, bucket_records: int = 10_000) -> DataFrame:
     """Logged versions per pid with the fields that changed since the previous one.
 
     `versions` holds pid, the export order columns and the change fields as
     raw text. A version is logged when it is the pid's first or differs from
     the previous record in any change field (NULLs compare equal).
+
+    A project may hold a large share of all records, so its records are not
+    windowed as one group. They are cut into buckets that are contiguous in
+    export order, (exported_at, file_id, record_no div `bucket_records`);
+    comparisons and numbering run per (pid, bucket). The first record of a
+    bucket is compared with the last record of the previous bucket, and
+    version numbers continue from the logged counts of earlier buckets; both
+    come from windows over one summary row per bucket.
     """
-    order = Window.partitionBy("pid").orderBy(
-        F.col("exported_at").asc_nulls_first(), F.col("file_id"), F.col("record_no")
+    order_cols = [F.col("exported_at").asc_nulls_first(), F.col("file_id"), F.col("record_no")]
+    rows = versions.withColumn(
+        "_bucket",
+        F.struct(
+            F.col("exported_at"),
+            F.col("file_id"),
+            F.floor(F.col("record_no") / F.lit(bucket_records)).alias("part"),
+        ),
+    )
+    in_bucket = Window.partitionBy("pid", "_bucket").orderBy(*order_cols)
+    fields = F.struct(*[F.col(c) for c in CHANGE_FIELDS])
+    order_key = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+
+    # One summary row per (pid, bucket): its last record and the previous bucket's.
+    buckets = rows.groupBy("pid", "_bucket").agg(F.max_by(fields, order_key).alias("_last"))
+    by_bucket = Window.partitionBy("pid").orderBy(F.col("_bucket").asc_nulls_first())
+    buckets = buckets.select(
+        F.col("pid").alias("_b_pid"),
+        F.col("_bucket").alias("_b_bucket"),
+        F.lag("_last").over(by_bucket).alias("_prev_bucket_last"),
     )
+
+    # Rank and previous values come from one window pass, so copies that tie
+    # on the export order are ordered the same way for both.
+    ranked = rows.select(
+        "*",
+        F.row_number().over(in_bucket).alias("_rn"),
+        *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in CHANGE_FIELDS],
+    ).join(buckets, _same_bucket("_b_pid", "_b_bucket"))
+
+    def previous(c: str) -> Column:
+        return F.when(F.col("_rn") > 1, F.col(f"_lag_{c}")).otherwise(
+            F.col(f"_prev_bucket_last.{c}")
+        )
+
+    first = (F.col("_rn") == 1) & F.col("_prev_bucket_last").isNull()
     changed = F.filter(
-        F.array(
-            *[
-                F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c))
-                for c in CHANGE_FIELDS
-            ]
-        ),
+        F.array(*[F.when(~F.col(c).eqNullSafe(previous(c)), F.lit(c)) for c in CHANGE_FIELDS]),
         lambda x: x.isNotNull(),
     )
-    first = F.row_number().over(order) == 1
-    marked = versions.select(
+    marked = ranked.select(
         "pid",
+        "_bucket",
         *ORDER_FIELDS,
         F.when(first, F.array().cast("array<string>")).otherwise(changed).alias("changed"),
         first.alias("_first"),
     )
     logged = marked.where(F.col("_first") | (F.size("changed") > 0))
-    return logged.select(
+
+    # Version numbers: logged records of earlier buckets, plus the rank in this one.
+    counts = logged.groupBy("pid", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("pid").alias("_o_pid"),
+        F.col("_bucket").alias("_o_bucket"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    return logged.join(offsets, _same_bucket("_o_pid", "_o_bucket")).select(
         "pid",
-        F.row_number().over(order).alias("version_no"),
+        (F.col("_offset") + F.row_number().over(in_bucket)).cast("int").alias("version_no"),
         "exported_at",
         "file_id",
         "record_no",

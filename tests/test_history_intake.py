@@ -42,3 +42,18 @@ def test_state_does_not_depend_on_input_order(spark, medium):
         cand.unionByName(cand).repartition(7), "pid", history.ORDER_FIELDS, payload
     )
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@pytest.mark.parametrize("bucket_records", [1, 2, 7])
+def test_change_log_is_the_same_for_any_bucket_size(spark, odd, bucket_records):
+    """Small buckets put bucket boundaries inside projects; the log must not change."""
+    from grantscope.operators import history
+    from grantscope.operators.enrich import keep_records
+    from grantscope.sources.schemas import LOCATION_FIELDS
+    from grantscope.sources.tables import read_projects
+
+    kept = keep_records(read_projects(spark, odd)).select(
+        "pid", *LOCATION_FIELDS, *history.CHANGE_FIELDS
+    )
+    versions = history.with_export_time(kept, h.bounded_manifest(spark, odd))
+    assert_same(history.change_log(versions, bucket_records), odd, h.PROJECT_CHANGE_LOG_SQL)
