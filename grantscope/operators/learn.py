@@ -42,7 +42,7 @@ def prepare(rows: DataFrame) -> DataFrame:
     )
 
 
-def income_pipeline(max_iter: int = 25, reg: float = 1e-3) -> Pipeline:
+def income_pipeline(max_iter: int = 12, reg: float = 1e-3) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep")
         for c in CATEGORICAL

@@ -108,9 +108,13 @@ class Dimensions:
         return bound is not None and bound <= self.broadcast_limit
 
     def bounded(self, df: DataFrame, bound: int | None) -> DataFrame:
-        """Broadcast `df` when its proven row bound is small, else leave it to Spark."""
+        """Broadcast `df` when its proven row bound is small, else leave it to Spark.
+
+        A small prepared lookup is also cached, since every job of the session
+        joins against it; a large one is left to be recomputed.
+        """
         if self.small(bound):
-            return F.broadcast(df)
+            return F.broadcast(df.cache())
         return df
 
     def gathered(self, df: DataFrame, bound: int | None) -> DataFrame:
