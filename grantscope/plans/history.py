@@ -41,6 +41,26 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merge_state(state: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge update candidates into a current-state table keyed by pid.
+
+    Both sides carry the state columns plus `projectstatus`; the latest
+    exported version of each pid wins. Merging is order-free and idempotent:
+    applying the same updates again, or files in another order, gives the
+    same table.
+    """
+    rows = updates if state is None else state.unionByName(updates)
+    return history.latest_per_key(
+        rows, "pid", history.ORDER_FIELDS, [*STATE_FIELDS, "projectstatus"]
+    )
+
+
+def state_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched records with their export time, ready to merge into the state."""
+    rows = history.with_export_time(enriched_rows(spark, folder), bounded_manifest(spark, folder))
+    return rows.select(*STATE_FIELDS, "projectstatus")
+
+
 def upsert_latest_project_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state table: one row per project id, the latest exported version winning."""
     return current_state(spark, folder).select(*STATE_FIELDS)

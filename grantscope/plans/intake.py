@@ -189,6 +189,26 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_quarantine(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    file_format: str = "parquet",
+    mode: str = "errorifexists",
+    table_name: str | None = None,
+) -> None:
+    """Write the quarantined records of a table folder to their own table."""
+    from grantscope.sources.sinks import write_files
+
+    write_files(
+        quarantine_bad_records(spark, folder),
+        target,
+        file_format=file_format,
+        mode=mode,
+        table_name=table_name,
+    )
+
+
 # Checks of the jobs above, as DuckDB statements over the landed tables.
 EXPORT_ARRIVAL_LAG_SQL = """SELECT f.file_id, f.layout, f.exported_at, f.arrived_at,
   (epoch_us(f.arrived_at) - epoch_us(f.exported_at)) / 3600000000.0 AS lag_hours,

@@ -88,3 +88,50 @@ COMMITMENTS_BY_INCOME_GROUP_SQL = with_enriched(
   CAST(sum(grantamt) AS DECIMAL(38,0)) AS grantamt
 FROM enriched_all GROUP BY income_group"""
 )
+
+
+def narrow_export_audits(
+    spark: SparkSession, folder: str, profile: str = "notebook"
+) -> dict[str, DataFrame]:
+    """The checks run with the narrow grant report, as lazy DataFrames.
+
+    `duplicate_rows`: total and distinct rows before and after the code join;
+    `stage_counts`: rows landed, past the preamble, with a country, after each
+    join; `missing_code` and `missing_income`: names left without a code or
+    income group, with their records; `report`: the grant report itself.
+    """
+    from grantscope.operators import audit
+    from grantscope.operators.enrich import attach_country_code, clean_narrow
+    from grantscope.sources.schemas import NARROW_FIELDS
+
+    dims = load_dimensions(spark, folder)
+    records = read_projects_narrow(spark, folder)
+    kept = keep_records(records)
+    coded = attach_country_code(kept.select(*NARROW_FIELDS), dims, profile)
+    digest_before = audit.row_digest(*NARROW_FIELDS)
+    digest_after = audit.row_digest(*NARROW_FIELDS, "country_code")
+    counts = coded.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(digest_before).alias("before"),
+        F.count_distinct(digest_after).alias("after"),
+    )
+    duplicate_rows = counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("before_join").alias("stage"), "rows", F.col("before").alias("distinct_rows")),
+                F.struct(F.lit("after_join").alias("stage"), "rows", F.col("after").alias("distinct_rows")),
+            )
+        )
+    )
+    enriched = enriched_narrow(records, dims, profile)
+    return {
+        "duplicate_rows": duplicate_rows,
+        "stage_counts": audit.stage_counts(clean_narrow(records), dims, profile),
+        "missing_code": enriched.where(F.col("country_code").isNull())
+        .groupBy("countryname")
+        .agg(F.count(F.lit(1)).alias("records")),
+        "missing_income": enriched.where(F.col("income_group").isNull())
+        .groupBy("countryname", "country_code", audit.missing_income_reason().alias("reason"))
+        .agg(F.count(F.lit(1)).alias("records")),
+        "report": report.grants_by_income_group(enriched),
+    }

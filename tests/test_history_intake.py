@@ -57,3 +57,39 @@ def test_change_log_is_the_same_for_any_bucket_size(spark, odd, bucket_records):
     )
     versions = history.with_export_time(kept, h.bounded_manifest(spark, odd))
     assert_same(history.change_log(versions, bucket_records), odd, h.PROJECT_CHANGE_LOG_SQL)
+
+
+def test_merging_file_by_file_equals_merging_all(spark, medium):
+    from pyspark.sql import functions as F
+
+    candidates = h.state_candidates(spark, medium)
+    files = sorted(r["file_id"] for r in candidates.select("file_id").distinct().collect())
+    state = None
+    for file_id in reversed(files):  # out of export order on purpose
+        state = h.merge_state(state, candidates.where(F.col("file_id") == file_id))
+    again = h.merge_state(state, candidates)  # reapplying every file changes nothing
+    expected = h.upsert_latest_project_state(spark, medium)
+    for got in (state.select(*h.STATE_FIELDS), again.select(*h.STATE_FIELDS)):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_quarantine_is_written_to_its_own_table(spark, odd, scratch):
+    import os
+
+    target = os.path.join(scratch, "quarantine-odd")
+    i.write_quarantine(spark, odd, target)
+    back = spark.read.parquet(target)
+    expected = i.quarantine_bad_records(spark, odd)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_narrow_audits(spark, odd):
+    from grantscope.plans import reports
+
+    audits = reports.narrow_export_audits(spark, odd)
+    stages = {r["stage"]: r["rows"] for r in audits["stage_counts"].collect()}
+    assert stages["after_code_join"] == stages["after_null_filter"] == stages["after_income_join"]
+    dup = {r["stage"]: r for r in audits["duplicate_rows"].collect()}
+    assert dup["before_join"]["rows"] == dup["after_join"]["rows"] == stages["after_null_filter"]
+    assert dup["before_join"]["distinct_rows"] <= dup["before_join"]["rows"]
+    assert_same(audits["report"], odd, reports.NARROW_EXPORT_GRANT_REPORT_SQL, ordered=True)
