@@ -55,7 +55,42 @@ def _same_bucket(pid: str, bucket: str) -> Column:
     return F.col("pid").eqNullSafe(F.col(pid)) & F.col("_bucket").eqNullSafe(F.col(bucket))
 
 
-def change_log(versions: DataFrame, bucket_records: int = 10_000) -> DataFrame:
+def _export_order_runs(
+    versions: DataFrame, buckets: int | None, ranged: bool | None = None
+) -> DataFrame:
+    """Add `_bucket`: runs of records that are contiguous in (pid, export order).
+
+    With a checkpoint folder (or `ranged=True`), range partitioning cuts the records into
+    `buckets` runs of similar size, so even a single project is split; the
+    result is checkpointed so that every later branch sees the same runs
+    (range bounds come from sampling and could differ between evaluations).
+    Without one, runs are (exported_at, file_id, record_no div 10000), which
+    are deterministic and split a project at file boundaries and within long
+    files.
+    """
+    spark = versions.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if ranged is None:
+        ranged = bool(folder)
+    if not ranged:
+        return versions.withColumn(
+            "_bucket",
+            F.struct(
+                F.col("exported_at"),
+                F.col("file_id"),
+                F.floor(F.col("record_no") / F.lit(10_000)).alias("part"),
+            ),
+        )
+    spark.sparkContext.setCheckpointDir(folder)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("exported_at").asc_nulls_first(), F.col("file_id"), F.col("record_no")]
+    runs = versions.repartitionByRange(n, F.col("pid").asc_nulls_first(), *order)
+    return runs.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def change_log(
+    versions: DataFrame, buckets: int | None = None, ranged: bool | None = None
+) -> DataFrame:
     """Logged versions per pid with the fields that changed since the previous one.
 
     `versions` holds pid, the export order columns and the change fields as
@@ -63,22 +98,15 @@ def change_log(versions: DataFrame, bucket_records: int = 10_000) -> DataFrame:
     the previous record in any change field (NULLs compare equal).
 
     A project may hold a large share of all records, so its records are not
-    windowed as one group. They are cut into buckets that are contiguous in
-    export order, (exported_at, file_id, record_no div `bucket_records`);
-    comparisons and numbering run per (pid, bucket). The first record of a
-    bucket is compared with the last record of the previous bucket, and
-    version numbers continue from the logged counts of earlier buckets; both
-    come from windows over one summary row per bucket.
+    windowed as one group. They are cut into runs that are contiguous in
+    export order (`_export_order_runs`), so one project can span many runs.
+    Comparisons and numbering run per (pid, run). The first record of a run
+    is compared with the last record of the project's previous run, and
+    version numbers continue from the logged counts of earlier runs; both
+    come from windows over one summary row per (pid, run).
     """
     order_cols = [F.col("exported_at").asc_nulls_first(), F.col("file_id"), F.col("record_no")]
-    rows = versions.withColumn(
-        "_bucket",
-        F.struct(
-            F.col("exported_at"),
-            F.col("file_id"),
-            F.floor(F.col("record_no") / F.lit(bucket_records)).alias("part"),
-        ),
-    )
+    rows = _export_order_runs(versions, buckets, ranged)
     in_bucket = Window.partitionBy("pid", "_bucket").orderBy(*order_cols)
     fields = F.struct(*[F.col(c) for c in CHANGE_FIELDS])
     order_key = F.struct(*[F.col(c) for c in ORDER_FIELDS])

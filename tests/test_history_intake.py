@@ -44,9 +44,9 @@ def test_state_does_not_depend_on_input_order(spark, medium):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-@pytest.mark.parametrize("bucket_records", [1, 2, 7])
-def test_change_log_is_the_same_for_any_bucket_size(spark, odd, bucket_records):
-    """Small buckets put bucket boundaries inside projects; the log must not change."""
+@pytest.mark.parametrize("buckets", [1, 3, 64, 997])
+def test_change_log_is_the_same_for_any_bucket_count(spark, odd, buckets):
+    """Many buckets put bucket boundaries inside projects; the log must not change."""
     from grantscope.operators import history
     from grantscope.operators.enrich import keep_records
     from grantscope.sources.schemas import LOCATION_FIELDS
@@ -56,7 +56,7 @@ def test_change_log_is_the_same_for_any_bucket_size(spark, odd, bucket_records):
         "pid", *LOCATION_FIELDS, *history.CHANGE_FIELDS
     )
     versions = history.with_export_time(kept, h.bounded_manifest(spark, odd))
-    assert_same(history.change_log(versions, bucket_records), odd, h.PROJECT_CHANGE_LOG_SQL)
+    assert_same(history.change_log(versions, buckets), odd, h.PROJECT_CHANGE_LOG_SQL)
 
 
 def test_merging_file_by_file_equals_merging_all(spark, medium):
@@ -93,3 +93,16 @@ def test_narrow_audits(spark, odd):
     assert dup["before_join"]["rows"] == dup["after_join"]["rows"] == stages["after_null_filter"]
     assert dup["before_join"]["distinct_rows"] <= dup["before_join"]["rows"]
     assert_same(audits["report"], odd, reports.NARROW_EXPORT_GRANT_REPORT_SQL, ordered=True)
+
+
+def test_change_log_without_checkpoint_folder_uses_order_buckets(spark, odd):
+    from grantscope.operators import history
+    from grantscope.operators.enrich import keep_records
+    from grantscope.sources.schemas import LOCATION_FIELDS
+    from grantscope.sources.tables import read_projects
+
+    kept = keep_records(read_projects(spark, odd)).select(
+        "pid", *LOCATION_FIELDS, *history.CHANGE_FIELDS
+    )
+    versions = history.with_export_time(kept, h.bounded_manifest(spark, odd))
+    assert_same(history.change_log(versions, ranged=False), odd, h.PROJECT_CHANGE_LOG_SQL)
