@@ -31,10 +31,10 @@ def drop_file_preamble(df: DataFrame, records: int = PREAMBLE_RECORDS) -> DataFr
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
     )
-    firsts = (
-        tagged.where(F.col("_block") == 0)
-        .groupBy(F.col("source_file").alias("_first_file"))
-        .agg(F.min("_rid").alias("_first_rid"))
+    # No filter on the split here: both uses of the scan must read the same
+    # splits in the same task layout, or their row numbers would not agree.
+    firsts = tagged.groupBy(F.col("source_file").alias("_first_file")).agg(
+        F.min(F.when(F.col("_block") == 0, F.col("_rid"))).alias("_first_rid")
     )
     joined = tagged.join(firsts, F.col("source_file") == F.col("_first_file"), "left")
     keep = (F.col("_block") != 0) | (F.col("_rid") - F.col("_first_rid") >= F.lit(records))
