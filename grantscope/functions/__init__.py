@@ -7,6 +7,7 @@ from grantscope.functions.parse import (
     amount_is_bad,
     date_is_bad,
     parse_amount,
+    parse_amount_decimal,
     parse_export_date,
     percent_share,
     round_half_up_ratio,
@@ -21,6 +22,7 @@ __all__ = [
     "amount_is_bad",
     "date_is_bad",
     "parse_amount",
+    "parse_amount_decimal",
     "parse_export_date",
     "percent_share",
     "round_half_up_ratio",

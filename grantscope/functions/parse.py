@@ -34,6 +34,24 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(c.rlike(AMOUNT_PATTERN), c.try_cast("bigint"))
 
 
+# Decimal money: optional minus, digits with optional comma thousands groups,
+# optional fraction.
+DECIMAL_AMOUNT_PATTERN = r"^-?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]+)?\z"
+
+
+def parse_amount_decimal(c: Column | str, precision: int = 20, scale: int = 2) -> Column:
+    """Exported money text as a decimal, accepting separators and fractions.
+
+    An opt-in alternative to `parse_amount`: `1,200` gives 1200.00 and `12.5`
+    gives 12.50. Junk, blanks and values that do not fit give NULL.
+    """
+    c = _col(c)
+    cleaned = F.regexp_replace(c, ",", "")
+    return F.when(
+        c.rlike(DECIMAL_AMOUNT_PATTERN), cleaned.try_cast(f"decimal({precision},{scale})")
+    )
+
+
 def amount_is_bad(c: Column | str) -> Column:
     """True when a money text is present but does not parse as an amount."""
     c = _col(c)

@@ -169,3 +169,54 @@ def test_record_whose_name_equals_its_official_name_matches_once(spark):
     out = attach_country_code(names, dims)
     assert out.count() == 2
     assert {r["country_code"] for r in out.collect()} == {"MIE"}
+
+
+def test_decimal_amounts(spark):
+    from decimal import Decimal
+
+    from grantscope.functions import parse_amount_decimal
+
+    cases = [
+        ("1,200", Decimal("1200.00")),
+        ("12.5", Decimal("12.50")),
+        ("-3,000,000.25", Decimal("-3000000.25")),
+        ("7", Decimal("7.00")),
+        ("1,20", None),
+        ("junk", None),
+        ("", None),
+        (None, None),
+        ("12.", None),
+    ]
+    df = spark.createDataFrame(cases, "text string, expected decimal(20,2)")
+    for row in df.select(parse_amount_decimal("text").alias("got"), "expected", "text").collect():
+        assert row["got"] == row["expected"], row["text"]
+
+
+def test_narrow_csv_reader(spark):
+    import os
+    import tempfile
+
+    from grantscope.operators.enrich import clean_narrow
+    from grantscope.sources.exports import read_narrow_export
+
+    folder = tempfile.mkdtemp(prefix="narrow-")
+    lines = [
+        "Projects and operations export",
+        "Generated 2021-01-01T00:00:00Z",
+        "pid,regionname,countryname",
+        "P1,Reg,Norvania,2020-03-01T00:00:00Z,,100,0,100,100,5",
+        "P2,Reg,Solmark,2020-03-01T23:00:00-05:00,TBD,2147483648,x,1,1,",
+    ]
+    with open(os.path.join(folder, "n.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = {r["pid"]: r for r in clean_narrow(read_narrow_export(spark, folder)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert set(rows) == {"P1", "P2"}
+    assert rows["P1"]["boardapprovaldate"] == dt.date(2020, 3, 1)
+    assert rows["P2"]["boardapprovaldate"] == dt.date(2020, 3, 2)  # 04:00 UTC next day
+    assert rows["P2"]["closingdate"] is None and rows["P2"]["curr_project_cost"] is None
+    assert rows["P1"]["grantamt"] == 5 and rows["P2"]["grantamt"] is None
