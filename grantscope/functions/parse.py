@@ -24,13 +24,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL forms of the rules below, for column names: one expression each, so a
+# plan with many typed columns is built with few calls into the JVM.
+_AMOUNT_SQL = "CASE WHEN {c} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({c} AS BIGINT) END"
+_DATE_SQL = (
+    "CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]|\\\\z)' "
+    "THEN try_cast(substring({c}, 1, 10) AS DATE) END"
+)
+_UTC_DATE_SQL = "date_from_unix_date(CAST(floor(unix_micros({c}) / 86400000000) AS INT))"
+
+
 def parse_amount(c: Column | str) -> Column:
     """Exported money text as bigint; NULL for anything but a plain integer.
 
     Text with separators, fractions, blanks or junk, and values outside the
     64-bit range, become NULL. Nothing is trimmed.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(_AMOUNT_SQL.format(c=_quoted(c)))
     return F.when(c.rlike(AMOUNT_PATTERN), c.try_cast("bigint"))
 
 
@@ -66,7 +81,8 @@ def parse_export_date(c: Column | str) -> Column:
     2020-03-01. Impossible days such as February 30, `TBD` and empty text give
     NULL instead of failing under ANSI mode.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(_DATE_SQL.format(c=_quoted(c)))
     return F.when(c.rlike(DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
@@ -78,7 +94,9 @@ def date_is_bad(c: Column | str) -> Column:
 
 def utc_date(c: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    micros = F.unix_micros(_col(c))
+    if isinstance(c, str):
+        return F.expr(_UTC_DATE_SQL.format(c=_quoted(c)))
+    micros = F.unix_micros(c)
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
@@ -115,6 +133,24 @@ def round_half_up_ratio(numerator: Column, denominator: Column, digits: int = 1)
     )
 
 
+def share_sql(part: str, whole: str, digits: int = 1) -> str:
+    """SQL text of `100 * part / whole` rounded half away from zero, as a double.
+
+    Same rule as `percent_share`, for SQL expressions given as text.
+    """
+    scale = 10**digits
+    p = f"CAST(({part}) AS DECIMAL(38,0)) * 100"
+    w = f"CAST(({whole}) AS DECIMAL(38,0))"
+    top = f"CAST(abs({p}) * {2 * scale} + abs({w}) AS DECIMAL(38,0))"
+    bottom = f"CAST(abs({w}) * 2 AS DECIMAL(38,0))"
+    q = f"CAST(({top} - {top} % {bottom}) / {bottom} AS DECIMAL(38,0))"
+    return (
+        f"CASE WHEN ({whole}) IS NULL OR ({whole}) = 0 OR ({part}) IS NULL "
+        f"THEN CAST(NULL AS DOUBLE) "
+        f"ELSE CAST(signum({p}) * signum({w}) * {q} AS DOUBLE) / {float(scale)} END"
+    )
+
+
 def percent_share(part: Column, whole: Column, digits: int = 1) -> Column:
     """`100 * part / whole` rounded half up; NULL when part is NULL or whole is 0."""
     return round_half_up_ratio(part.cast("decimal(38,0)") * F.lit(100), whole, digits)

@@ -7,10 +7,10 @@ one shuffled row per record. Shares are computed over the aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions import percent_share
+from grantscope.functions.parse import share_sql
 from grantscope.sources.schemas import AMOUNT_FIELDS
 
 
@@ -38,15 +38,9 @@ def with_share(
 
     Runs on aggregated rows, whose number is bounded by the number of groups.
     """
-    whole = F.sum(value).over(Window.partitionBy(*[F.col(k) for k in keys]))
-    return totals.withColumn(name, percent_share(F.col(value), whole, digits))
-
-
-def sum_or_null(c: str | Column, alias: str | None = None) -> Column:
-    """Sum that skips NULL and is NULL when every value is NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    out = F.sum(col)
-    return out.alias(alias) if alias else out
+    over = f"PARTITION BY {', '.join(f'`{k}`' for k in keys)}" if keys else ""
+    whole = f"sum(`{value}`) OVER ({over})"
+    return totals.select("*", F.expr(share_sql(f"`{value}`", whole, digits)).alias(name))
 
 
 def commitments_by_income_group(enriched: DataFrame) -> DataFrame:
