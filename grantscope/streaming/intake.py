@@ -172,25 +172,27 @@ def start_monthly_windows(
 ) -> StreamingQuery:
     """Records and grants per UTC export month and income group, by event time.
 
-    The event time is the file's export time. Its calendar month is the
-    window; the watermark trails the latest month seen by `lateness`, after
-    which a month's state is dropped and later records for it are ignored.
+    The event time is the file's export time, watermarked `lateness` behind
+    the latest export time seen: records older than that are dropped and
+    their state is released. State is kept per UTC day (a tumbling window)
+    and income group; calendar months are unions of whole UTC days, so
+    `monthly_windows_table` adds the days of each month when it reads them.
     """
-    rows = _with_manifest(enrich(keep_records(records), dims), manifest).withColumn(
-        "month_start", utc_month("exported_at").cast("timestamp")
-    )
-    windows = (
-        rows.withWatermark("month_start", lateness)
-        .groupBy("month_start", "income_group")
+    rows = _with_manifest(enrich(keep_records(records), dims), manifest)
+    days = (
+        rows.withWatermark("exported_at", lateness)
+        .groupBy(F.window("exported_at", "1 day").alias("day"), "income_group")
         .agg(F.count(F.lit(1)).alias("records"), F.sum("grantamt").alias("total_grant"))
+        .select(F.col("day.start").alias("day_start"), "income_group", "records", "total_grant")
     )
-    return _start_update_log(windows, target, checkpoint, available_now)
+    return _start_update_log(days, target, checkpoint, available_now)
 
 
 def monthly_windows_table(spark: SparkSession, target: str) -> DataFrame:
     """Current monthly windows: (month, income_group, records, total_grant)."""
-    return read_update_log(spark, target, ["month_start", "income_group"]).select(
-        F.to_date("month_start").alias("month"), "income_group", "records", "total_grant"
+    days = read_update_log(spark, target, ["day_start", "income_group"])
+    return days.groupBy(utc_month("day_start").alias("month"), "income_group").agg(
+        F.sum("records").alias("records"), F.sum("total_grant").alias("total_grant")
     )
 
 
