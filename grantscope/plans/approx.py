@@ -1,14 +1,13 @@
-"""Sketch-based summaries, name clusters and spelling suggestions."""
+"""Sketch-based summaries: distinct counts, quantiles and heavy spellings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantscope.operators import fuzzy, graph, resolve
 from grantscope.operators.enrich import keep_records
 from grantscope.plans.enrichment import enriched_rows
-from grantscope.sources.tables import load_dimensions, read_projects
+from grantscope.sources.tables import read_projects
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -72,47 +71,6 @@ def approx_heavy_country_names(
     )
 
 
-def name_code_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Clusters of country spellings tied together by sharing a code in any profile."""
-    name_map = resolve.country_name_map(read_projects(spark, folder), load_dimensions(spark, folder))
-    nodes = name_map.select("countryname").distinct()
-    links = name_map.where(F.col("country_code").isNotNull()).select(
-        "countryname", F.concat_ws("\u0000", "profile", "country_code").alias("key")
-    )
-    return graph.connected_components(nodes, links, node="countryname", key="key")
-
-
-def suggest_codes_for_unresolved(
-    spark: SparkSession, folder: str, max_distance: int = 3
-) -> DataFrame:
-    """Nearest registry name (within `max_distance` edits) for each unresolved name."""
-    dims = load_dimensions(spark, folder)
-    names = (
-        enriched_rows(spark, folder)
-        .where(F.col("country_code").isNull())
-        .select("countryname")
-        .distinct()
-        .withColumn("query", F.trim(F.lower("countryname")))
-    )
-    candidates = dims.registry.select(
-        "alpha_3",
-        F.explode(F.array(F.lower("name"), F.lower("official_name"), F.lower("common_name"))).alias(
-            "text"
-        ),
-    ).where(F.col("text").isNotNull())
-    nearest = fuzzy.nearest_within(
-        names.select("query").distinct(),
-        candidates,
-        max_distance,
-        query_col="query",
-        text_col="text",
-        label_col="alpha_3",
-    )
-    return names.join(nearest, "query", "left").select(
-        "countryname", F.col("alpha_3").alias("suggested_code"), "distance"
-    )
-
-
 # Check of the heavy-spelling report, as a DuckDB statement over the landed tables
 # (the counts here are exact, so they equal the exact statement).
 APPROX_HEAVY_COUNTRY_NAMES_SQL = """WITH c AS (
@@ -120,22 +78,3 @@ APPROX_HEAVY_COUNTRY_NAMES_SQL = """WITH c AS (
   WHERE record_no > 3 AND countryname IS NOT NULL GROUP BY countryname)
 SELECT countryname, approx_records FROM c
 WHERE approx_records >= 0.01 * (SELECT sum(approx_records) FROM c)"""
-
-
-def predict_income_group_learned(spark: SparkSession, folder: str) -> DataFrame:
-    """Unclassified enriched records with an income group predicted by a learned model.
-
-    The model is fitted on every classified record; see `operators.learn`.
-    """
-    from grantscope.operators import learn
-    from grantscope.sources.schemas import ENRICHED_FIELDS
-
-    rows = enriched_rows(spark, folder)
-    carried = [*ENRICHED_FIELDS, *learn.CATEGORICAL]
-    carried = list(dict.fromkeys(carried))
-    classified = rows.where(F.col("income_group").isNotNull()).select(*carried)
-    model = learn.fit_income_model(classified)
-    unclassified = rows.where(F.col("income_group").isNull()).select(*carried)
-    return learn.predict_income(model, unclassified).select(
-        *ENRICHED_FIELDS, "predicted_income_group", "probability"
-    )

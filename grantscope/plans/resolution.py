@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.operators import resolve
+from grantscope.operators import fuzzy, graph, resolve
+from grantscope.plans.enrichment import enriched_rows
 from grantscope.plans.sql import ALIASES_CTE
 from grantscope.sources.tables import DEFAULT_PROFILE, load_dimensions, read_projects
 
@@ -69,6 +70,47 @@ def override_registry_clashes(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.group_overrides_on_economies(load_dimensions(spark, folder))
 
 
+def name_code_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of country spellings tied together by sharing a code in any profile."""
+    name_map = resolve.country_name_map(read_projects(spark, folder), load_dimensions(spark, folder))
+    nodes = name_map.select("countryname").distinct()
+    links = name_map.where(F.col("country_code").isNotNull()).select(
+        "countryname", F.concat_ws("\u0000", "profile", "country_code").alias("key")
+    )
+    return graph.connected_components(nodes, links, node="countryname", key="key")
+
+
+def suggest_codes_for_unresolved(
+    spark: SparkSession, folder: str, max_distance: int = 3
+) -> DataFrame:
+    """Nearest registry name (within `max_distance` edits) for each unresolved name."""
+    dims = load_dimensions(spark, folder)
+    names = (
+        enriched_rows(spark, folder)
+        .where(F.col("country_code").isNull())
+        .select("countryname")
+        .distinct()
+        .withColumn("query", F.trim(F.lower("countryname")))
+    )
+    candidates = dims.registry.select(
+        "alpha_3",
+        F.explode(F.array(F.lower("name"), F.lower("official_name"), F.lower("common_name"))).alias(
+            "text"
+        ),
+    ).where(F.col("text").isNotNull())
+    nearest = fuzzy.nearest_within(
+        names.select("query").distinct(),
+        candidates,
+        max_distance,
+        query_col="query",
+        text_col="text",
+        label_col="alpha_3",
+    )
+    return names.join(nearest, "query", "left").select(
+        "countryname", F.col("alpha_3").alias("suggested_code"), "distance"
+    )
+
+
 # Checks of the jobs above, as DuckDB statements over the landed tables.
 _KEPT_NAMES = "names AS (SELECT DISTINCT countryname FROM projects WHERE record_no > 3 AND countryname IS NOT NULL)"
 

@@ -101,7 +101,7 @@ def test_components_match_union_find(spark, request, which):
     expected = _union_find_components(resolution.country_name_map(spark, folder).collect())
     got = {
         r["countryname"]: (r["component"], r["size"])
-        for r in approx.name_code_components(spark, folder).collect()
+        for r in resolution.name_code_components(spark, folder).collect()
     }
     assert got == expected
 
@@ -141,7 +141,7 @@ def test_suggestions_match_brute_force(spark, request, which):
             if t is not None:
                 cands.append((t.lower(), r["alpha_3"]))
     got = {r["countryname"]: (r["suggested_code"], r["distance"])
-           for r in approx.suggest_codes_for_unresolved(spark, folder).collect()}
+           for r in resolution.suggest_codes_for_unresolved(spark, folder).collect()}
     for name, value in got.items():
         q = name.lower().strip(" ")
         d, lab = min((_levenshtein(q, t), lab) for t, lab in cands)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from grantscope.operators import learn
-from grantscope.plans import approx
+from grantscope.plans import learned
 from grantscope.plans.enrichment import enriched_rows
 
 
@@ -23,7 +23,7 @@ def test_held_out_accuracy_beats_majority_class(spark, medium):
 
 
 def test_predictions_cover_every_unclassified_record(spark, medium):
-    predicted = approx.predict_income_group_learned(spark, medium)
+    predicted = learned.predict_income_group_learned(spark, medium)
     unclassified = enriched_rows(spark, medium).where(F.col("income_group").isNull()).count()
     assert predicted.count() == unclassified
     assert predicted.where(F.col("predicted_income_group").isNull()).count() == 0
