@@ -152,7 +152,8 @@ state AS (
 )
 
 UPSERT_LATEST_PROJECT_STATE_SQL = (
-    f"{_STATE}\nSELECT {ENRICHED_COLUMNS}, exported_at, file_id, record_no FROM state"
+    f"{_STATE}\nSELECT {ENRICHED_COLUMNS}, timezone('UTC', exported_at) AS exported_at, "
+    "file_id, record_no FROM state"
 )
 
 GRANTS_BY_INCOME_GROUP_LATEST_SQL = f"""{_STATE},
@@ -204,4 +205,5 @@ logged AS (
   SELECT pid, exported_at, file_id, record_no, CASE WHEN rn = 1 THEN []::VARCHAR[] ELSE diff END AS changed
   FROM w WHERE rn = 1 OR len(diff) > 0)
 SELECT pid, CAST(row_number() OVER (PARTITION BY pid ORDER BY exported_at ASC NULLS FIRST, file_id, record_no)
-  AS INTEGER) AS version_no, exported_at, file_id, record_no, changed FROM logged"""
+  AS INTEGER) AS version_no, timezone('UTC', exported_at) AS exported_at, file_id, record_no, changed
+FROM logged"""

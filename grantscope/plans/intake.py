@@ -210,7 +210,8 @@ def write_quarantine(
 
 
 # Checks of the jobs above, as DuckDB statements over the landed tables.
-EXPORT_ARRIVAL_LAG_SQL = """SELECT f.file_id, f.layout, f.exported_at, f.arrived_at,
+EXPORT_ARRIVAL_LAG_SQL = """SELECT f.file_id, f.layout, timezone('UTC', f.exported_at) AS exported_at,
+  timezone('UTC', f.arrived_at) AS arrived_at,
   (epoch_us(f.arrived_at) - epoch_us(f.exported_at)) / 3600000000.0 AS lag_hours,
   (epoch_us(f.arrived_at) - epoch_us(f.exported_at)) / 3600000000.0 > 720 AS late,
   EXISTS (SELECT 1 FROM export_files g WHERE g.layout = f.layout AND g.exported_at < f.exported_at

@@ -81,3 +81,17 @@ def test_results_do_not_depend_on_partitioning(spark, medium):
         shuffled = read_projects(spark, medium).repartition(parts)
         again = report.grants_by_income_group(enriched_wide(shuffled, dims))
         assert spark_rows(again) == spark_rows(base)
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark, medium):
+    from grantscope.plans import intake
+
+    jobs = (enrichment.enrich_projects_narrow, intake.late_files_by_month, breakdowns.grants_by_approval_year)
+    in_utc = {job.__name__: sorted(spark_rows(job(spark, medium)), key=repr) for job in jobs}
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        for job in jobs:
+            assert sorted(spark_rows(job(spark, medium)), key=repr) == in_utc[job.__name__]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
