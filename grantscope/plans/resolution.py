@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.functions import alias_key
 from grantscope.operators import fuzzy, graph, resolve
 from grantscope.plans.enrichment import enriched_rows
-from grantscope.plans.sql import ALIASES_CTE
+from grantscope.plans.sql import ALIASES_CTE, with_enriched
 from grantscope.sources.tables import DEFAULT_PROFILE, load_dimensions, read_projects
 
 
@@ -111,6 +112,36 @@ def suggest_codes_for_unresolved(
     )
 
 
+def override_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per profile and override: records and grants it resolves, and what the registry says.
+
+    `records` and `total_grant` count the kept records spelled exactly as the
+    override; `registry_code` is the code the registry alone would give that
+    spelling (NULL when none). Unused overrides show 0 records; an override
+    whose code differs from a non-NULL registry code changes an answer the
+    registry would have given.
+    """
+    dims = load_dimensions(spark, folder)
+    kept = enriched_rows(spark, folder)
+    per_name = kept.groupBy(F.col("countryname").alias("_name")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("grantamt").alias("total_grant")
+    )
+    overrides = dims.overrides.select("profile", "countryname", "country_code", "kind").distinct()
+    registry = overrides.join(
+        dims.aliases(), alias_key(F.col("countryname")) == F.col("_alias"), "left"
+    )
+    used = registry.join(per_name, F.col("countryname") == F.col("_name"), "left")
+    return used.select(
+        "profile",
+        "countryname",
+        "country_code",
+        "kind",
+        F.coalesce("records", F.lit(0).cast("bigint")).alias("records"),
+        "total_grant",
+        F.col("_alias_code").alias("registry_code"),
+    )
+
+
 # Checks of the jobs above, as DuckDB statements over the landed tables.
 _KEPT_NAMES = "names AS (SELECT DISTINCT countryname FROM projects WHERE record_no > 3 AND countryname IS NOT NULL)"
 
@@ -176,3 +207,14 @@ FROM name_overrides o
 WHERE o.kind = 'group' AND (
   o.country_code IN (SELECT alpha_3 FROM iso_registry)
   OR o.country_code IN (SELECT country_code FROM country_metadata WHERE region IS NOT NULL))"""
+
+OVERRIDE_USAGE_SQL = with_enriched(
+    """,
+per_name AS (SELECT countryname AS name, count(*) AS records, CAST(sum(grantamt) AS BIGINT) AS total_grant
+             FROM enriched_all GROUP BY countryname),
+o AS (SELECT DISTINCT profile, countryname, country_code, kind FROM name_overrides)
+SELECT o.profile, o.countryname, o.country_code, o.kind, coalesce(p.records, 0) AS records,
+  p.total_grant, a.alias_code AS registry_code
+FROM o LEFT JOIN al a ON lower(o.countryname) = a.alias
+LEFT JOIN per_name p ON o.countryname = p.name"""
+)

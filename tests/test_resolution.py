@@ -18,6 +18,7 @@ CASES = [
     (r.audit_code_uniqueness, r.AUDIT_CODE_UNIQUENESS_SQL),
     (r.duplicate_codes, r.DUPLICATE_CODES_SQL),
     (r.override_registry_clashes, r.OVERRIDE_REGISTRY_CLASHES_SQL),
+    (r.override_usage, r.OVERRIDE_USAGE_SQL),
 ]
 
 
