@@ -1,4 +1,4 @@
-"""The learned income-group model, judged by accuracy on held-out classified records."""
+"""The learned income-group model, measured by accuracy on held-out classified records."""
 
 from __future__ import annotations
 
