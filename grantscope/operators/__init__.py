@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: enrichment, resolution, audits, reports and more."""

@@ -239,4 +239,5 @@ def start_unresolved_names(
 
 
 def unresolved_names_table(spark: SparkSession, target: str) -> DataFrame:
+    """Current unresolved names: first file, its arrival time and running record count."""
     return read_update_log(spark, target, ["countryname"])
