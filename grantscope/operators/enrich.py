@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions import alias_key, parse_amount, parse_export_date, utc_date
+from grantscope.functions import (
+    alias_key,
+    parse_amount,
+    parse_amount_decimal,
+    parse_export_date,
+    utc_date,
+)
 from grantscope.sources.schemas import AMOUNT_FIELDS, DATE_FIELDS, ENRICHED_FIELDS
 from grantscope.sources.tables import DEFAULT_PROFILE, Dimensions
 
@@ -32,15 +38,19 @@ def keep_records(records: DataFrame, preamble: int = PREAMBLE_RECORDS) -> DataFr
     return skip_preamble(records, preamble).where(F.col("countryname").isNotNull())
 
 
-def clean_wide(records: DataFrame) -> DataFrame:
+def clean_wide(records: DataFrame, decimal_amounts: bool = False) -> DataFrame:
     """Replace the wide layout's date and money texts by typed values.
 
-    Every other column is carried unchanged, so callers can still group by raw
-    fields; Spark prunes the ones they do not use down to the scan.
+    Amounts are bigint by default (plain integers only); with
+    `decimal_amounts` they are decimal(20,2) and also accept thousands
+    separators and fractions. Every other column is carried unchanged, so
+    callers can still group by raw fields; Spark prunes the ones they do not
+    use down to the scan.
     """
     present = set(records.columns)
+    amount = parse_amount_decimal if decimal_amounts else parse_amount
     typed = {c: parse_export_date(c) for c in DATE_FIELDS if c in present}
-    typed.update({c: parse_amount(c) for c in AMOUNT_FIELDS if c in present})
+    typed.update({c: amount(c) for c in AMOUNT_FIELDS if c in present})
     return records.withColumns(typed)
 
 
@@ -102,15 +112,16 @@ def enrich(
     profile: str = DEFAULT_PROFILE,
     typed: bool = False,
     profile_col: str | None = None,
+    decimal_amounts: bool = False,
 ) -> DataFrame:
     """Resolve codes and attach income groups to already-kept records.
 
     `kept` must hold `countryname`; with `typed=False` its dates and amounts are
-    wide-layout texts and are parsed here. All input columns are carried
-    through, plus `country_code`, `code_source`, `income_group`, `region` and
-    `has_metadata`.
+    wide-layout texts and are parsed here (as decimals with `decimal_amounts`).
+    All input columns are carried through, plus `country_code`, `code_source`,
+    `income_group`, `region` and `has_metadata`.
     """
-    cleaned = kept if typed else clean_wide(kept)
+    cleaned = kept if typed else clean_wide(kept, decimal_amounts)
     coded = attach_country_code(cleaned, dims, profile, profile_col=profile_col)
     return attach_income_group(coded, dims)
 

@@ -197,3 +197,25 @@ def test_partitioned_write_keeps_groups_apart(spark, medium):
     assert back.where(F.col("income_group").isNull()).count() == expected.where(
         F.col("income_group").isNull()
     ).count()
+
+
+def test_decimal_amounts_option(spark, exports_folder, dims):
+    from decimal import Decimal
+
+    from grantscope.operators.enrich import enrich
+
+    records = exports.read_wide_export(spark, exports_folder).where(F.col("countryname").isNotNull())
+    rows = {r["pid"]: r for r in enrich(records, dims, decimal_amounts=True).collect()}
+    assert rows["P6"]["grantamt"] == Decimal("1200.00")
+    assert rows["P1"]["grantamt"] == Decimal("10.00")
+    assert rows["P4"]["grantamt"] is None
+
+
+def test_metadata_csv_with_inferred_types(spark):
+    folder = tempfile.mkdtemp(prefix="meta-")
+    with open(os.path.join(folder, "m.csv"), "w", encoding="utf-8") as f:
+        f.write('"Country Code","Region","IncomeGroup","SpecialNotes","TableName",\n')
+        f.write('"NOR","Region A","High income","","Norvania",\n')
+    meta = exports.read_country_metadata(spark, folder, infer_types=True)
+    assert meta.columns == ["country_code", "region", "income_group", "special_notes", "table_name"]
+    assert meta.first()["country_code"] == "NOR"
