@@ -47,6 +47,7 @@ def read_wide_export(
     file_format: str = "csv",
     preamble: int | None = None,
     multi_line: bool = False,
+    path_glob: str | None = None,
 ) -> DataFrame:
     """Wide export records under the 26-field text schema.
 
@@ -54,8 +55,11 @@ def read_wide_export(
     are cut, and the row is kept. The preamble defaults to 3 records for CSV
     and 0 for formats that carry no preamble, such as Parquet.
     `multi_line=True` allows quoted line breaks but makes files unsplittable.
+    `path_glob` keeps only files whose names match, such as `export_*.csv`.
     """
     reader = spark.read.schema(wide_schema()).format(file_format)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
     if file_format == "csv":
         reader = reader.options(header=False, mode="PERMISSIVE", multiLine=multi_line)
     df = reader.load(path)
@@ -70,17 +74,20 @@ def read_narrow_export(
     path: str,
     preamble: int = PREAMBLE_RECORDS,
     amount_type: DataType | None = None,
+    path_glob: str | None = None,
 ) -> DataFrame:
     """Narrow 10-field CSV exports with typed timestamps and money.
 
     A value that does not parse becomes NULL and its row is kept. Timestamps
-    without an offset are read in the session time zone.
+    without an offset are read in the session time zone. `path_glob` keeps
+    only files whose names match.
     """
-    df = (
-        spark.read.schema(narrow_schema(amount_type))
-        .options(header=False, mode="PERMISSIVE")
-        .csv(path)
+    reader = spark.read.schema(narrow_schema(amount_type)).options(
+        header=False, mode="PERMISSIVE"
     )
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    df = reader.csv(path)
     return drop_file_preamble(df, preamble) if preamble else df
 
 

@@ -219,3 +219,8 @@ def test_metadata_csv_with_inferred_types(spark):
     meta = exports.read_country_metadata(spark, folder, infer_types=True)
     assert meta.columns == ["country_code", "region", "income_group", "special_notes", "table_name"]
     assert meta.first()["country_code"] == "NOR"
+
+
+def test_file_pattern_selects_exports(spark, exports_folder):
+    rows = exports.read_wide_export(spark, exports_folder, path_glob="a.csv")
+    assert sorted(r["pid"] for r in rows.collect()) == ["P1", "P2"]
