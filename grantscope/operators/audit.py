@@ -85,9 +85,12 @@ def duplicate_row_counts(
 
     NULLs compare equal. Nothing is removed; the counts only expose repeats.
     """
-    coded = attach_country_code(kept.select(*VERSION_FIELDS), dims, profile)
-    before = row_digest(*VERSION_FIELDS)
-    after = row_digest(*VERSION_FIELDS, "country_code")
+    coded = attach_country_code(kept.select(*VERSION_FIELDS), dims, profile).select(
+        row_digest(*VERSION_FIELDS).alias("_row"), "country_code"
+    )
+    # The row after the join is the row plus its code: one digest serves both.
+    before = F.col("_row")
+    after = F.struct("_row", "country_code")
     counts = coded.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(before).alias("before"),

@@ -107,9 +107,11 @@ def narrow_export_audits(
     dims = load_dimensions(spark, folder)
     records = read_projects_narrow(spark, folder)
     kept = keep_records(records)
-    coded = attach_country_code(kept.select(*NARROW_FIELDS), dims, profile)
-    digest_before = audit.row_digest(*NARROW_FIELDS)
-    digest_after = audit.row_digest(*NARROW_FIELDS, "country_code")
+    coded = attach_country_code(kept.select(*NARROW_FIELDS), dims, profile).select(
+        audit.row_digest(*NARROW_FIELDS).alias("_row"), "country_code"
+    )
+    digest_before = F.col("_row")
+    digest_after = F.struct("_row", "country_code")
     counts = coded.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(digest_before).alias("before"),
