@@ -81,6 +81,32 @@ def sample_projects_by_income(
     return rows.where(unit < F.lit(fraction))
 
 
+def register_views(
+    spark: SparkSession, folder: str, profile: str = DEFAULT_PROFILE, prefix: str = ""
+) -> list[str]:
+    """Register the enriched tables as temporary views for `spark.sql`.
+
+    Views: `enriched_projects` (wide records), `enriched_projects_narrow` and
+    `country_name_map`, each optionally prefixed. They are lazy; every query
+    against them plans from the landed tables.
+    """
+    from grantscope.operators.resolve import country_name_map
+
+    dims = load_dimensions(spark, folder)
+    views = {
+        "enriched_projects": enriched_columns(
+            enriched_rows(spark, folder, profile), *LOCATION_FIELDS
+        ),
+        "enriched_projects_narrow": enriched_columns(
+            enriched_narrow(read_projects_narrow(spark, folder), dims, profile), *LOCATION_FIELDS
+        ),
+        "country_name_map": country_name_map(read_projects(spark, folder), dims),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]
+
+
 # Checks of the jobs above, as DuckDB statements over the landed tables.
 ENRICH_PROJECTS_SQL = with_enriched(f"SELECT {ENRICHED_COLUMNS} FROM enriched_all")
 

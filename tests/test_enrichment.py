@@ -46,3 +46,14 @@ def test_report_plus_unclassified_equals_all_grants(spark, medium):
     unclassified = rows.where(F.col("income_group").isNull()).agg(F.sum("grantamt")).first()[0]
     report = reports.grants_by_income_group(spark, medium).agg(F.sum("total_grant")).first()[0]
     assert report + (unclassified or 0) == everything
+
+
+def test_views_answer_sql(spark, medium):
+    names = enrichment.register_views(spark, medium, prefix="t_")
+    assert names == ["t_enriched_projects", "t_enriched_projects_narrow", "t_country_name_map"]
+    by_sql = spark.sql(
+        "SELECT income_group, sum(grantamt) AS total_grant FROM t_enriched_projects "
+        "WHERE income_group IS NOT NULL GROUP BY income_group"
+    )
+    report = reports.grants_by_income_group(spark, medium).select("income_group", "total_grant")
+    assert sorted(by_sql.collect()) == sorted(report.collect())
