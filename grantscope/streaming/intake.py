@@ -16,6 +16,13 @@ Two sinks are used:
 
 Every query keeps its progress and state under a checkpoint folder, so a
 stopped job resumes where it left off.
+
+By default a job runs as `availableNow`: it processes every file that has
+landed and stops, which is how a scheduler runs it; the next run resumes
+from the checkpoint. Jobs that join the landing manifest read it when they
+start, so a scheduled run always sees the current manifest; a job left
+running continuously (`available_now=False`) should be restarted from time
+to time to pick up manifest rows of files that land later.
 """
 
 from __future__ import annotations
