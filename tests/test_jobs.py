@@ -224,3 +224,13 @@ def test_metadata_csv_with_inferred_types(spark):
 def test_file_pattern_selects_exports(spark, exports_folder):
     rows = exports.read_wide_export(spark, exports_folder, path_glob="a.csv")
     assert sorted(r["pid"] for r in rows.collect()) == ["P1", "P2"]
+
+
+@pytest.mark.parametrize("file_format", ["orc", "json", "parquet"])
+def test_batch_job_round_trips_in_other_formats(spark, exports_folder, dims, file_format):
+    target = os.path.join(tempfile.mkdtemp(prefix="fmt-"), "enriched")
+    records = exports.read_wide_export(spark, exports_folder)
+    jobs.run_batch_job(records, dims, target, file_format=file_format)
+    back = jobs.read_enriched(spark, target, file_format)
+    expected = jobs.enriched_table(records, dims)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

@@ -82,3 +82,31 @@ def test_command_line_enrich_and_report(spark, small, scratch, capsys):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     assert main(["report", "--tables", small]) == 0
     assert "income_group" in capsys.readouterr().out
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(-(10**15), 10**15),
+            st.integers(-(10**15), 10**15).filter(lambda d: d != 0),
+        ),
+        min_size=100,
+        max_size=200,
+    )
+)
+def test_share_rounds_half_away_from_zero_exactly(spark, pairs):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    from grantscope.functions import percent_share
+
+    def expected(n, d):
+        q = Fraction(100 * n, d) * 10
+        rounded = (abs(q) + Fraction(1, 2)).__floor__()
+        return float((rounded if q >= 0 else -rounded)) / 10
+
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    got = [r["s"] for r in df.select(percent_share(F.col("n"), F.col("d")).alias("s")).collect()]
+    assert got == [expected(n, d) for n, d in pairs]
