@@ -43,9 +43,13 @@ def prepare(rows: DataFrame) -> DataFrame:
 
 
 def income_pipeline(max_iter: int = 12, reg: float = 1e-3) -> Pipeline:
+    # One indexer for all categorical inputs: a single pass over the rows.
     indexers = [
-        StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_ix", handleInvalid="keep")
-        for c in CATEGORICAL
+        StringIndexer(
+            inputCols=[f"_{c}" for c in CATEGORICAL],
+            outputCols=[f"_{c}_ix" for c in CATEGORICAL],
+            handleInvalid="keep",
+        )
     ]
     encoder = OneHotEncoder(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL],
