@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.functions import parse_amount
 from grantscope.operators import report
 from grantscope.operators.enrich import enrich, enriched_narrow, keep_records
 from grantscope.plans.enrichment import enriched_rows
@@ -32,17 +33,24 @@ def grants_by_income_group(
 def grants_by_income_group_all_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The grant report under each override profile side by side.
 
-    The projects are scanned once: each kept record is resolved under the three
-    profiles by exploding a small profile column before the bounded joins.
+    A record's code and income group depend only on its spelling, so grants
+    are first summed per spelling (partial aggregation, one row per spelling
+    and task before the shuffle); the three profiles are then resolved over
+    the distinct spellings only, never over the records.
     """
     dims = load_dimensions(spark, folder)
-    kept = keep_records(read_projects(spark, folder)).select(
+    per_name = (
+        keep_records(read_projects(spark, folder))
+        .groupBy("countryname")
+        .agg(F.sum(parse_amount("grantamt")).alias("grantamt"))
+    )
+    rows = per_name.select(
         "countryname",
         "grantamt",
         F.explode(F.array(*[F.lit(p) for p in PROFILES])).alias("profile"),
     )
-    rows = enrich(kept, dims, profile_col="profile")
-    return report.grants_by_income_group(rows, "profile")
+    enriched = enrich(rows, dims, typed=True, profile_col="profile")
+    return report.grants_by_income_group(enriched, "profile")
 
 
 def narrow_export_grant_report(spark: SparkSession, folder: str) -> DataFrame:
