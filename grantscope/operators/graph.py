@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 def _cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
         return df.checkpoint(eager=True)
     return df
 

@@ -81,7 +81,6 @@ def _export_order_runs(
                 F.floor(F.col("record_no") / F.lit(10_000)).alias("part"),
             ),
         )
-    spark.sparkContext.setCheckpointDir(folder)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("exported_at").asc_nulls_first(), F.col("file_id"), F.col("record_no")]
     runs = versions.repartitionByRange(n, F.col("pid").asc_nulls_first(), *order)

@@ -1,15 +1,13 @@
-"""Session settings the jobs rely on, and the shared checkpoint folder.
+"""Session settings the jobs rely on.
 
 Cluster choice belongs to `spark-submit`; `build_session` only fills in the
 settings the jobs need (UTC session zone, adaptive execution) where the caller
-has not set them.
+has not set them. Jobs that checkpoint or keep streaming state use the
+folder named by `spark.checkpoint.dir`, which must be shared storage.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -31,24 +29,3 @@ def build_session(
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
-
-    Jobs that cut lineage or keep streaming state put their files under it.
-    It must be storage every executor can reach, so there is no local default.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")

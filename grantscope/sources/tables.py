@@ -48,6 +48,11 @@ _row_counts_lock = threading.Lock()
 _dimensions: dict[tuple[str, str], "Dimensions"] = {}
 
 
+def _application(spark: SparkSession) -> str:
+    """The running application's id, which scopes the per-session memos."""
+    return spark.conf.get("spark.app.id", "") or str(id(spark))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -77,7 +82,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def counted_rows(spark: SparkSession, path: str, df: DataFrame) -> int:
     """Row count of a dimension, computed once per application and path."""
-    key = (spark.sparkContext.applicationId, path)
+    key = (_application(spark), path)
     with _row_counts_lock:
         if key in _row_counts:
             return _row_counts[key]
@@ -201,7 +206,7 @@ def load_dimensions(spark: SparkSession, folder: str, refresh: bool = False) ->
     The dimensions are fixed lookup lists, so they are read and counted once
     per application and folder; `refresh=True` reads them again.
     """
-    key = (spark.sparkContext.applicationId, folder)
+    key = (_application(spark), folder)
     with _row_counts_lock:
         if not refresh and key in _dimensions:
             return _dimensions[key]
