@@ -6,15 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+    """Hadoop FileSystem and Path for `path`, or None without a JVM gateway."""
+    context = getattr(spark, "sparkContext", None)
+    jvm = getattr(context, "_jvm", None) if context is not None else None
+    if jvm is None:
+        return None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+    return hpath.getFileSystem(context._jsc.hadoopConfiguration()), hpath
 
 
 def target_state(spark: SparkSession, path: str) -> str:
-    """'absent', 'complete' (a committed write left `_SUCCESS`) or 'partial'."""
-    fs, hpath = _hadoop_path(spark, path)
+    """'absent', 'complete' (a committed write left `_SUCCESS`), 'partial' or 'unknown'.
+
+    'unknown' means the file system cannot be asked from this process (for
+    example over Spark Connect); Spark's own save mode then decides.
+    """
+    try:
+        found = _hadoop_path(spark, path)
+    except Exception:
+        found = None
+    if found is None:
+        return "unknown"
+    fs, hpath = found
     if not fs.exists(hpath):
         return "absent"
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
@@ -37,8 +50,9 @@ def write_files(
     rows into a later complete write. Text formats carry a header line.
     """
     spark = df.sparkSession
-    if mode in ("error", "errorifexists") and target_state(spark, target) != "absent":
-        raise FileExistsError(f"target exists ({target_state(spark, target)}): {target}")
+    state = target_state(spark, target) if mode in ("error", "errorifexists") else "absent"
+    if state in ("complete", "partial"):
+        raise FileExistsError(f"target exists ({state}): {target}")
     writer = df.write.format(file_format).mode(mode)
     if file_format == "csv":
         writer = writer.option("header", True)
