@@ -200,6 +200,7 @@ def test_narrow_csv_reader(spark):
     from grantscope.sources.exports import read_narrow_export
 
     folder = tempfile.mkdtemp(prefix="narrow-")
+    # Made-up export records for this test.
     lines = [
         "Projects and operations export",
         "Generated 2021-01-01T00:00:00Z",
