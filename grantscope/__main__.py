@@ -2,6 +2,7 @@
 
     python -m grantscope enrich --tables s3a://bucket/tables --target s3a://bucket/out
     python -m grantscope report --tables s3a://bucket/tables
+    python -m grantscope run grants_by_country --tables s3a://bucket/tables --output s3a://bucket/r
 
 Under spark-submit, ship the package with `--py-files` and submit a script
 that calls `grantscope.__main__.main()`; master and resources come from
@@ -9,7 +10,8 @@ spark-submit.
 
 `enrich` reads landed wide exports (the `projects` table of `--tables`, or
 raw CSV exports with `--exports`), validates the dimensions, enriches and
-writes. `report` prints the grant report.
+writes. `report` prints the grant report. `run` runs any batch job of
+`grantscope.plans` by name and shows or writes its result.
 """
 
 from __future__ import annotations
@@ -17,12 +19,46 @@ from __future__ import annotations
 import argparse
 import sys
 
-from grantscope.plans import jobs, reports
+from grantscope.plans import (
+    approx,
+    audits,
+    breakdowns,
+    enrichment,
+    history,
+    intake,
+    jobs,
+    learned,
+    reports,
+    resolution,
+)
 from grantscope.session import build_session
 from grantscope.sources.exports import read_wide_export
 from grantscope.sources.tables import DEFAULT_PROFILE, PROFILES, load_dimensions, read_projects
 
 
+# Modules whose public `(spark, folder)` functions can be run by name.
+JOB_MODULES = (
+    reports,
+    enrichment,
+    resolution,
+    audits,
+    breakdowns,
+    history,
+    intake,
+    approx,
+    learned,
+)
+
+
+def find_job(name: str):
+    """The batch job called `name`, looked up in the job modules."""
+    for module in JOB_MODULES:
+        job = getattr(module, name, None)
+        if callable(job) and not name.startswith("_") and name.islower():
+            return job
+    raise SystemExit(f"no job named {name!r}")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="grantscope")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +78,13 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--tables", required=True)
     report.add_argument("--profile", default=DEFAULT_PROFILE, choices=PROFILES)
 
+    run = sub.add_parser("run", help="run one batch job by name")
+    run.add_argument("job")
+    run.add_argument("--tables", required=True)
+    run.add_argument("--output", help="folder to write; default: show the first rows")
+    run.add_argument("--format", default="parquet")
+    run.add_argument("--mode", default="errorifexists")
+
     args = parser.parse_args(argv)
     spark = build_session(f"grantscope-{args.command}")
     if args.command == "enrich":
@@ -60,8 +103,16 @@ def main(argv: list[str] | None = None) -> int:
             profile=args.profile,
             partition_by=args.partition_by,
         )
-    else:
+    elif args.command == "report":
         reports.grants_by_income_group(spark, args.tables, args.profile).show(truncate=False)
+    else:
+        result = find_job(args.job)(spark, args.tables)
+        if args.output:
+            from grantscope.sources.sinks import write_files
+
+            write_files(result, args.output, file_format=args.format, mode=args.mode)
+        else:
+            result.show(truncate=False)
     return 0
 
 

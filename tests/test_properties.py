@@ -110,3 +110,16 @@ def test_share_rounds_half_away_from_zero_exactly(spark, pairs):
     df = spark.createDataFrame(pairs, "n bigint, d bigint")
     got = [r["s"] for r in df.select(percent_share(F.col("n"), F.col("d")).alias("s")).collect()]
     assert got == [expected(n, d) for n, d in pairs]
+
+
+def test_command_line_runs_a_job_by_name(spark, small, scratch):
+    import os
+
+    from grantscope.__main__ import main
+    from grantscope.plans import breakdowns
+
+    target = os.path.join(scratch, "cli-grants-by-country")
+    assert main(["run", "grants_by_country", "--tables", small, "--output", target]) == 0
+    back = spark.read.parquet(target)
+    expected = breakdowns.grants_by_country(spark, small)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
