@@ -54,7 +54,8 @@ def find_job(name: str):
     """The batch job called `name`, looked up in the job modules."""
     for module in JOB_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_") and name.islower():
+        defined_here = getattr(job, "__module__", None) == module.__name__
+        if callable(job) and defined_here and not name.startswith("_"):
             return job
     raise SystemExit(f"no job named {name!r}")
 
