@@ -234,3 +234,18 @@ def test_batch_job_round_trips_in_other_formats(spark, exports_folder, dims, fil
     back = jobs.read_enriched(spark, target, file_format)
     expected = jobs.enriched_table(records, dims)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_reading_one_income_partition_returns_that_group(spark, medium, scratch):
+    from grantscope.sources.tables import load_dimensions, read_projects
+
+    target = os.path.join(scratch, "by-income")
+    jobs.run_batch_job(
+        read_projects(spark, medium), load_dimensions(spark, medium), target, partition_by=["income_group"]
+    )
+    expected = enrichment.enrich_projects(spark, medium).where(F.col("income_group") == "High income")
+    pruned = jobs.read_enriched(spark, target).where(F.col("income_group") == "High income")
+    assert "PartitionFilters: [isnotnull(income_group" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert pruned.exceptAll(expected).count() == 0 and expected.exceptAll(pruned).count() == 0
+    one_folder = spark.read.parquet(os.path.join(target, "income_group=High income"))
+    assert one_folder.count() == expected.count()
