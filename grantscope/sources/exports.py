@@ -1,16 +1,15 @@
 """Readers for export files as they land: headerless CSV (or any Spark format).
 
 Landed CSV exports open with a preamble of three records (a title, a
-"Generated ..." line and the header repeated as values). It is removed per
-file without a global row order: rows of a file's first split are numbered
-within their task, the first number of each file is found with a small
-aggregate (one row per file), and rows before the cut are dropped. Later
-splits of a large file never hold preamble records and pass untouched.
+"Generated ..." line and the header repeated as values). Every record is
+numbered within its file without a global row order (`number_records`), and
+the preamble is the records numbered 1 to 3. Numbering costs a second, light
+pass over the files and a join with one small row per split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -19,11 +18,14 @@ from grantscope.sources.schemas import narrow_schema, wide_schema
 PREAMBLE_RECORDS = 3
 
 
-def drop_file_preamble(df: DataFrame, records: int = PREAMBLE_RECORDS) -> DataFrame:
-    """Drop the first `records` records of every file the DataFrame was read from.
+def number_records(df: DataFrame) -> DataFrame:
+    """Add `source_file` and `record_no`, the 1-based position of each record in its file.
 
-    `df` must come straight from a file scan. Blank lines are not records.
-    Returns the same columns plus `source_file`.
+    `df` must come straight from a file scan. A split's records are read in
+    order by one task, so a record's position in its split is its row number
+    in the task minus the split's first; a small aggregate (one row per split)
+    gives each split's first row number and size, and a window over those
+    rows gives each split's offset in its file. Blank lines are not records.
     """
     tagged = df.select(
         "*",
@@ -31,14 +33,32 @@ def drop_file_preamble(df: DataFrame, records: int = PREAMBLE_RECORDS) -> DataFr
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
     )
-    # No filter on the split here: both uses of the scan must read the same
-    # splits in the same task layout, or their row numbers would not agree.
-    firsts = tagged.groupBy(F.col("source_file").alias("_first_file")).agg(
-        F.min(F.when(F.col("_block") == 0, F.col("_rid"))).alias("_first_rid")
+    # Both uses of the scan read the same splits in the same task layout, so
+    # their row numbers agree; nothing here filters splits.
+    splits = tagged.groupBy(
+        F.col("source_file").alias("_s_file"), F.col("_block").alias("_s_block")
+    ).agg(F.min("_rid").alias("_s_first"), F.count(F.lit(1)).alias("_s_rows"))
+    earlier = (
+        Window.partitionBy("_s_file")
+        .orderBy("_s_block")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    splits = splits.withColumn("_s_offset", F.coalesce(F.sum("_s_rows").over(earlier), F.lit(0)))
+    joined = tagged.join(
+        splits,
+        (F.col("source_file") == F.col("_s_file")) & (F.col("_block") == F.col("_s_block")),
+        "left",
     )
-    joined = tagged.join(firsts, F.col("source_file") == F.col("_first_file"), "left")
-    keep = (F.col("_block") != 0) | (F.col("_rid") - F.col("_first_rid") >= F.lit(records))
-    return joined.where(keep).select(*df.columns, "source_file")
+    record_no = F.col("_s_offset") + (F.col("_rid") - F.col("_s_first")) + F.lit(1)
+    return joined.select(*df.columns, "source_file", record_no.alias("record_no"))
+
+
+def drop_file_preamble(df: DataFrame, records: int = PREAMBLE_RECORDS) -> DataFrame:
+    """Drop the first `records` records of every file the DataFrame was read from.
+
+    Returns the same columns plus `source_file` and `record_no`.
+    """
+    return number_records(df).where(F.col("record_no") > F.lit(records))
 
 
 def read_wide_export(
@@ -48,14 +68,17 @@ def read_wide_export(
     preamble: int | None = None,
     multi_line: bool = False,
     path_glob: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Wide export records under the 26-field text schema.
+    """Wide export records under the 26-field text schema, with `source_file`.
 
     CSV binds fields by position; missing fields become NULL and extra ones
     are cut, and the row is kept. The preamble defaults to 3 records for CSV
     and 0 for formats that carry no preamble, such as Parquet.
     `multi_line=True` allows quoted line breaks but makes files unsplittable.
     `path_glob` keeps only files whose names match, such as `export_*.csv`.
+    Records carry `record_no` when a preamble is removed or `numbered` is set;
+    numbering costs a second, light pass, so it is skipped otherwise.
     """
     reader = spark.read.schema(wide_schema()).format(file_format)
     if path_glob:
@@ -64,9 +87,11 @@ def read_wide_export(
         reader = reader.options(header=False, mode="PERMISSIVE", multiLine=multi_line)
     df = reader.load(path)
     n = preamble if preamble is not None else (PREAMBLE_RECORDS if file_format == "csv" else 0)
-    return drop_file_preamble(df, n) if n else df.withColumn(
-        "source_file", F.col("_metadata.file_path")
-    )
+    if n:
+        return drop_file_preamble(df, n)
+    if numbered:
+        return number_records(df)
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_narrow_export(
@@ -88,7 +113,9 @@ def read_narrow_export(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     df = reader.csv(path)
-    return drop_file_preamble(df, preamble) if preamble else df
+    if preamble:
+        return drop_file_preamble(df, preamble)
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 # Header names of the published country metadata file, and the names used here.

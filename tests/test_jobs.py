@@ -98,6 +98,23 @@ def test_preamble_of_one_file_in_many_splits(spark):
     assert sorted(pids) == [f"P{i:04d}" for i in range(400)]
 
 
+def test_records_are_numbered_within_their_file_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    write_export(folder, "big.csv", [record(f"P{i:04d}", "Norvania", str(i)) for i in range(400)])
+    write_export(folder, "small.csv", [record("Q1", "Solmark", "1")], blank_in_preamble=True)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = exports.read_wide_export(spark, folder, preamble=0, numbered=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r["record_no"], r["pid"]) for r in rows if r["source_file"].endswith("big.csv"))
+    assert [n for n, _ in big] == list(range(1, 404))
+    assert [p for _, p in big[3:]] == [f"P{i:04d}" for i in range(400)]
+    small = sorted((r["record_no"], r["pid"]) for r in rows if r["source_file"].endswith("small.csv"))
+    assert small[-1] == (4, "Q1")  # the blank line is not a record
+
+
 def test_parquet_input_loses_no_rows(spark, exports_folder):
     target = os.path.join(tempfile.mkdtemp(prefix="pq-"), "t")
     exports.read_wide_export(spark, exports_folder).drop("source_file").write.parquet(target)
