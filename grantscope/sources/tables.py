@@ -109,6 +109,24 @@ class Dimensions:
     broadcast_limit: int = BROADCAST_ROW_LIMIT
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_frames(
+        cls, metadata: DataFrame, registry: DataFrame, overrides: DataFrame
+    ) -> "Dimensions":
+        """Dimensions from any three DataFrames, counted so broadcasts stay bounded.
+
+        Use it for dimensions read from other sources, such as the published
+        metadata CSV (`sources.exports.read_country_metadata`).
+        """
+        return cls(
+            metadata=metadata,
+            registry=registry,
+            overrides=overrides,
+            metadata_rows=metadata.count(),
+            registry_rows=registry.count(),
+            overrides_rows=overrides.count(),
+        )
+
     def small(self, bound: int | None) -> bool:
         return bound is not None and bound <= self.broadcast_limit
 

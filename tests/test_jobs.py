@@ -266,3 +266,16 @@ def test_reading_one_income_partition_returns_that_group(spark, medium, scratch)
     assert pruned.exceptAll(expected).count() == 0 and expected.exceptAll(pruned).count() == 0
     one_folder = spark.read.parquet(os.path.join(target, "income_group=High income"))
     assert one_folder.count() == expected.count()
+
+
+def test_dimensions_from_other_sources(spark, exports_folder, dims):
+    from_csv = tempfile.mkdtemp(prefix="meta-")
+    with open(os.path.join(from_csv, "m.csv"), "w", encoding="utf-8") as f:
+        f.write('"Country Code","Region","IncomeGroup","SpecialNotes","TableName",\n')
+        f.write('"NOR","Region A","Upper middle income","","Norvania",\n')
+    built = Dimensions.from_frames(
+        exports.read_country_metadata(spark, from_csv), dims.registry, dims.overrides
+    )
+    assert (built.metadata_rows, built.registry_rows, built.overrides_rows) == (1, 2, 1)
+    rows = {r["pid"]: r for r in jobs.enriched_table(exports.read_wide_export(spark, exports_folder), built).collect()}
+    assert rows["P1"]["income_group"] == "Upper middle income"
