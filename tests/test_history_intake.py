@@ -106,3 +106,55 @@ def test_change_log_without_checkpoint_folder_uses_order_buckets(spark, odd):
     )
     versions = history.with_export_time(kept, h.bounded_manifest(spark, odd))
     assert_same(history.change_log(versions, ranged=False), odd, h.PROJECT_CHANGE_LOG_SQL)
+
+
+def test_change_log_spreads_a_hot_project_and_stays_exact(spark):
+    """One project holds a third of the records; it must span several runs and log exactly."""
+    import datetime as dt
+    import random
+
+    from pyspark.sql import functions as F
+
+    from grantscope.operators import history
+
+    rng = random.Random(5)
+    rows = []
+    base = dt.datetime(2020, 1, 1)
+    # Made-up project records: "HOT" is a third of all rows, with repeated values.
+    for i in range(3000):
+        pid = "HOT" if i % 3 == 0 else f"P{i % 700:04d}"
+        exported = None if i % 97 == 0 else base + dt.timedelta(days=i % 50)
+        status = rng.choice(["Active", "Closed"])
+        rows.append((pid, i % 7, i, exported, "R", "C", status, "2020-01-01", None, "1", "2", "3", "4", "5"))
+    schema = (
+        "pid string, file_id bigint, record_no bigint, exported_at timestamp, regionname string, "
+        "countryname string, projectstatus string, boardapprovaldate string, closingdate string, "
+        "curr_project_cost string, curr_ibrd_commitment string, curr_ida_commitment string, "
+        "curr_total_commit string, grantamt string"
+    )
+    versions = spark.createDataFrame(rows, schema)
+    runs = history._export_order_runs(versions, buckets=8, ranged=True)
+    assert runs.where(F.col("pid") == "HOT").select("_bucket").distinct().count() >= 3
+
+    got = {
+        (r["pid"], r["version_no"]): (r["file_id"], r["record_no"], tuple(r["changed"]))
+        for r in history.change_log(versions, buckets=8, ranged=True).collect()
+    }
+    expected = {}
+    by_pid = {}
+    for row in rows:
+        by_pid.setdefault(row[0], []).append(row)
+    for pid, items in by_pid.items():
+        items.sort(key=lambda r: (r[3] is not None, r[3] or base, r[1], r[2]))
+        previous, version = None, 0
+        for r in items:
+            fields = dict(zip(history.CHANGE_FIELDS, (r[4], r[5], r[6], r[7], r[8], *r[9:])))
+            if previous is None:
+                changed = ()
+            else:
+                changed = tuple(c for c in history.CHANGE_FIELDS if fields[c] != previous[c])
+            if previous is None or changed:
+                version += 1
+                expected[(pid, version)] = (r[1], r[2], changed)
+            previous = fields
+    assert got == expected
