@@ -46,3 +46,14 @@ def test_report_and_unclassified_cover_all_grants(spark, medium):
     left_out = a.unclassified_grants_by_reason(spark, medium).agg(F.sum("total_grant")).first()[0]
     reported = reports.grants_by_income_group(spark, medium).agg(F.sum("total_grant")).first()[0]
     assert reported + left_out == everything
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_deduplicated_rows_never_exceed_distinct_raw_rows(spark, request, which):
+    from grantscope.plans import enrichment
+
+    folder = request.getfixturevalue(which)
+    distinct = {
+        r["stage"]: r["distinct_rows"] for r in a.audit_duplicate_rows(spark, folder).collect()
+    }["after_join"]
+    assert enrichment.dedupe_exact_rows(spark, folder).count() <= distinct
