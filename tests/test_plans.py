@@ -95,3 +95,24 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark, medium):
             assert sorted(spark_rows(job(spark, medium)), key=repr) == in_utc[job.__name__]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_no_batch_job_runs_python_per_row(spark, small):
+    """Every report and audit plans to JVM operators only."""
+    import inspect
+
+    from grantscope.plans import approx, intake, resolution
+
+    modules = (reports, enrichment, resolution, audits, breakdowns, history, intake, approx)
+    checked = 0
+    for module in modules:
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(job).parameters)
+            if job.__module__ != module.__name__ or name.startswith("_") or params[:2] != ["spark", "folder"]:
+                continue
+            if name in {"register_views", "narrow_export_audits", "write_quarantine"}:
+                continue
+            plan = plan_of(job(spark, small))
+            assert not any(node in plan for node in PYTHON_NODES), name
+            checked += 1
+    assert checked >= 60
