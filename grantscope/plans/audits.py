@@ -196,9 +196,14 @@ FROM enriched_all GROUP BY regionname"""
 ROWS_WITHOUT_COUNTRY_SQL = """SELECT pid, regionname, file_id, record_no, grantamt FROM projects
 WHERE record_no > 3 AND countryname IS NULL"""
 
+_AMOUNT_CELLS = "\n  UNION ALL ".join(
+    f"SELECT pid, file_id, record_no, '{c}' AS \"column\", {sql_amount(c)} AS amount FROM kept"
+    for c in AMOUNTS
+)
+
 AMOUNT_OVERFLOW_ROWS_SQL = f"""WITH {_KEPT}
 SELECT pid, file_id, record_no, "column", amount FROM (
-  {' UNION ALL '.join(f"SELECT pid, file_id, record_no, '{c}' AS " + '"column"' + f", {sql_amount(c)} AS amount FROM kept" for c in AMOUNTS)}
+  {_AMOUNT_CELLS}
 ) WHERE amount > 2147483647"""
 
 AMOUNT_CONSISTENCY_CHECK_SQL = f"""WITH {_KEPT}, typed AS (
@@ -206,7 +211,8 @@ AMOUNT_CONSISTENCY_CHECK_SQL = f"""WITH {_KEPT}, typed AS (
     {sql_amount('curr_ibrd_commitment')} AS curr_ibrd_commitment,
     {sql_amount('curr_ida_commitment')} AS curr_ida_commitment FROM kept)
 SELECT pid, file_id, record_no, curr_total_commit, curr_ibrd_commitment, curr_ida_commitment,
-  TRY_CAST(CAST(curr_total_commit AS HUGEINT) - (CAST(curr_ibrd_commitment AS HUGEINT) + curr_ida_commitment) AS BIGINT) AS difference
+  TRY_CAST(CAST(curr_total_commit AS HUGEINT)
+           - (CAST(curr_ibrd_commitment AS HUGEINT) + curr_ida_commitment) AS BIGINT) AS difference
 FROM typed WHERE curr_total_commit IS NOT NULL AND curr_ibrd_commitment IS NOT NULL
   AND curr_ida_commitment IS NOT NULL
   AND CAST(curr_total_commit AS HUGEINT) <> CAST(curr_ibrd_commitment AS HUGEINT) + curr_ida_commitment"""
