@@ -189,6 +189,36 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def records_by_export_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files, records and kept records per UTC export month and layout.
+
+    Records of both layouts are counted per file first (one row per file),
+    then joined to the manifest, so the records are never joined themselves.
+    """
+    past = (F.col("record_no") > F.lit(PREAMBLE_RECORDS)) & F.col("countryname").isNotNull()
+    per_file = (
+        read_projects(spark, folder)
+        .select("file_id", past.alias("_kept"), F.lit("wide").alias("_layout"))
+        .unionByName(
+            read_projects_narrow(spark, folder).select(
+                "file_id", past.alias("_kept"), F.lit("narrow").alias("_layout")
+            )
+        )
+        .groupBy(F.col("file_id").alias("_fid"), "_layout")
+        .agg(F.count(F.lit(1)).alias("_records"), F.count_if("_kept").alias("_kept"))
+    )
+    files = read_export_files(spark, folder)
+    joined = files.join(
+        per_file, (F.col("file_id") == F.col("_fid")) & (F.col("layout") == F.col("_layout")), "left"
+    )
+    zero = F.lit(0).cast("bigint")
+    return joined.groupBy(utc_month("exported_at").alias("month"), "layout").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.coalesce("_records", zero)).alias("records"),
+        F.sum(F.coalesce("_kept", zero)).alias("kept_records"),
+    )
+
+
 def write_quarantine(
     spark: SparkSession,
     folder: str,
@@ -287,3 +317,17 @@ WHERE {c} IS NOT NULL AND ({sql_date(c)}) IS NULL"""
         for c in DATE_FIELDS
     )
 )
+
+RECORDS_BY_EXPORT_MONTH_SQL = """WITH per_file AS (
+  SELECT file_id, 'wide' AS layout, count(*) AS records,
+    count(*) FILTER (WHERE record_no > 3 AND countryname IS NOT NULL) AS kept
+  FROM projects GROUP BY file_id
+  UNION ALL
+  SELECT file_id, 'narrow', count(*),
+    count(*) FILTER (WHERE record_no > 3 AND countryname IS NOT NULL)
+  FROM projects_narrow GROUP BY file_id)
+SELECT CAST(date_trunc('month', timezone('UTC', f.exported_at)) AS DATE) AS month, f.layout,
+  count(*) AS files, CAST(sum(coalesce(p.records, 0)) AS BIGINT) AS records,
+  CAST(sum(coalesce(p.kept, 0)) AS BIGINT) AS kept_records
+FROM export_files f LEFT JOIN per_file p ON f.file_id = p.file_id AND f.layout = p.layout
+GROUP BY ALL"""

@@ -20,6 +20,7 @@ CASES = [
     (i.export_file_stage_counts, i.EXPORT_FILE_STAGE_COUNTS_SQL),
     (i.project_file_intake_validation, i.PROJECT_FILE_INTAKE_VALIDATION_SQL),
     (i.quarantine_bad_records, i.QUARANTINE_BAD_RECORDS_SQL),
+    (i.records_by_export_month, i.RECORDS_BY_EXPORT_MONTH_SQL),
 ]
 
 
