@@ -22,16 +22,18 @@ def expected_amount(text):
 
 
 def expected_date(text):
+    """The date rule as `yyyy-MM-dd` text, or None; year 0 is valid (proleptic calendar)."""
     if text is None or not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|$)", text) or (
         len(text) > 10 and text[10] not in "T "
     ):
         return None
-    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]) is None:
-        return None
+    year, month, day = int(text[:4]), int(text[5:7]), int(text[8:10])
     try:
-        return dt.date(int(text[:4]), int(text[5:7]), int(text[8:10]))
+        # Year 0 follows the same leap rule as 2000 (both divisible by 400).
+        dt.date(year or 2000, month, day)
     except ValueError:
         return None
+    return text[:10]
 
 
 amount_text = st.one_of(
@@ -45,7 +47,7 @@ date_text = st.one_of(
     st.text(alphabet=ALPHABET, max_size=25),
     st.builds(
         lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
-        st.integers(1, 9999),
+        st.integers(0, 9999),
         st.integers(0, 13),
         st.integers(0, 32),
         st.sampled_from(["", "T00:00:00Z", " 10:00:00", "T23:00:00-05:00", "X", "\n"]),
@@ -65,7 +67,8 @@ def test_amount_rule_matches_plain_python(spark, texts):
 @given(st.lists(date_text, min_size=200, max_size=400))
 def test_date_rule_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
-    got = [r["v"] for r in df.select(parse_export_date("text").alias("v")).collect()]
+    parsed = parse_export_date("text").cast("string").alias("v")
+    got = [r["v"] for r in df.select(parsed).collect()]
     assert got == [expected_date(t) for t in texts]
 
 
