@@ -89,13 +89,25 @@ def start_incremental_load(
     return _trigger(writer, available_now).start()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start_dedupe(
-    records: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_provider: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
     """Append each landed record once per (file_id, record_no) to `target`.
 
     The seen ids live in the query's state store and survive restarts, so a
-    file delivered twice is not written twice.
+    file delivered twice is not written twice. They grow with every record
+    landed, so the state is kept in RocksDB (on local disk, checkpointed)
+    rather than in executor memory. Spark records the provider in the
+    checkpoint when the query first starts; the session setting is restored
+    once the query is running.
     """
     rows = (
         records.where(F.col("record_no") > F.lit(PREAMBLE_RECORDS))
@@ -108,7 +120,17 @@ def start_dedupe(
         .option("checkpointLocation", checkpoint)
         .option("path", target)
     )
-    return _trigger(writer, available_now).start()
+    spark = records.sparkSession
+    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if state_provider:
+        spark.conf.set(STATE_PROVIDER_CONF, state_provider)
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, previous)
 
 
 def update_log_writer(target: str):
