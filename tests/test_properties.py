@@ -126,3 +126,48 @@ def test_command_line_runs_a_job_by_name(spark, small, scratch):
     back = spark.read.parquet(target)
     expected = breakdowns.grants_by_country(spark, small)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+word = st.text(alphabet="abcdeÁÉáé xyz'", min_size=1, max_size=8)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(word, word), min_size=1, max_size=6, unique_by=lambda t: t[0].lower()),
+    st.lists(st.tuples(st.booleans(), st.integers(0, 5), st.sampled_from(["same", "upper", "pad", "cut"])),
+             min_size=5, max_size=30),
+)
+def test_resolution_rule_matches_plain_python(spark, records, picks):
+    """Made-up registries and spellings: override by exact name, else alias ignoring case."""
+    from grantscope.operators.enrich import attach_country_code
+    from grantscope.sources.tables import Dimensions
+
+    registry = []
+    aliases = {}
+    for i, (name, official) in enumerate(records):
+        code = f"C{i:02d}"
+        row = (code, f"{i:02d}", f"{900 + i}", name, official or name, None)
+        keys = {x.lower() for x in row[:5] if x}
+        if any(k in aliases and aliases[k] != code for k in keys):
+            continue  # keep every alias on one code, as a valid registry does
+        registry.append(row)
+        for k in keys:
+            aliases[k] = code
+    overrides = [("corrected", registry[0][3], "OVR", "country")]
+    names = []
+    for use_override, index, how in picks:
+        base = registry[index % len(registry)][3]
+        text = {"same": base, "upper": base.upper(), "pad": f" {base}", "cut": base[:-1] or base}[how]
+        names.append(registry[0][3] if use_override else text)
+    reg = spark.createDataFrame(
+        registry, "alpha_3 string, alpha_2 string, numeric_code string, name string, "
+        "official_name string, common_name string"
+    )
+    ov = spark.createDataFrame(overrides, "profile string, countryname string, country_code string, kind string")
+    meta = spark.createDataFrame([], "country_code string, region string, income_group string")
+    dims = Dimensions(meta, reg, ov, 0, len(registry), len(overrides))
+    df = spark.createDataFrame([(n,) for n in names], "countryname string")
+    got = {r["countryname"]: r["country_code"] for r in attach_country_code(df, dims).collect()}
+    for n in names:
+        expected = "OVR" if n == overrides[0][1] else aliases.get(n.lower())
+        assert got[n] == expected, n
