@@ -79,14 +79,19 @@ def stage_counts(records: DataFrame, dims: Dimensions, profile: str = DEFAULT_PR
 
 
 def duplicate_row_counts(
-    kept: DataFrame, dims: Dimensions, profile: str = DEFAULT_PROFILE
+    kept: DataFrame,
+    dims: Dimensions,
+    profile: str = DEFAULT_PROFILE,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Total and distinct rows of the raw texts, before and after the code join.
+    """Total and distinct rows of `fields`, before and after the code join.
 
-    NULLs compare equal. Nothing is removed; the counts only expose repeats.
+    `fields` defaults to the raw texts of a wide record's version. NULLs
+    compare equal. Nothing is removed; the counts only expose repeats.
     """
-    coded = attach_country_code(kept.select(*VERSION_FIELDS), dims, profile).select(
-        row_digest(*VERSION_FIELDS).alias("_row"), "country_code"
+    fields = fields or VERSION_FIELDS
+    coded = attach_country_code(kept.select(*fields), dims, profile).select(
+        row_digest(*fields).alias("_row"), "country_code"
     )
     # The row after the join is the row plus its code: one digest serves both.
     before = F.col("_row")

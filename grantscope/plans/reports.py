@@ -109,29 +109,13 @@ def narrow_export_audits(
     income group, with their records; `report`: the grant report itself.
     """
     from grantscope.operators import audit
-    from grantscope.operators.enrich import attach_country_code, clean_narrow
+    from grantscope.operators.enrich import clean_narrow
     from grantscope.sources.schemas import NARROW_FIELDS
 
     dims = load_dimensions(spark, folder)
     records = read_projects_narrow(spark, folder)
-    kept = keep_records(records)
-    coded = attach_country_code(kept.select(*NARROW_FIELDS), dims, profile).select(
-        audit.row_digest(*NARROW_FIELDS).alias("_row"), "country_code"
-    )
-    digest_before = F.col("_row")
-    digest_after = F.struct("_row", "country_code")
-    counts = coded.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(digest_before).alias("before"),
-        F.count_distinct(digest_after).alias("after"),
-    )
-    duplicate_rows = counts.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("before_join").alias("stage"), "rows", F.col("before").alias("distinct_rows")),
-                F.struct(F.lit("after_join").alias("stage"), "rows", F.col("after").alias("distinct_rows")),
-            )
-        )
+    duplicate_rows = audit.duplicate_row_counts(
+        keep_records(records), dims, profile, fields=NARROW_FIELDS
     )
     enriched = enriched_narrow(records, dims, profile)
     return {
