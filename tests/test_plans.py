@@ -116,3 +116,37 @@ def test_no_batch_job_runs_python_per_row(spark, small):
             assert not any(node in plan for node in PYTHON_NODES), name
             checked += 1
     assert checked >= 60
+
+
+def test_enrichment_is_exact_when_dimensions_are_too_large_to_broadcast(spark, medium):
+    """Over the row bound, no broadcast is hinted and Spark's shuffle joins give the same rows."""
+    from grantscope.operators.enrich import enriched_columns
+    from grantscope.sources.tables import Dimensions
+
+    loaded = load_dimensions(spark, medium)
+    big = Dimensions(
+        loaded.metadata,
+        loaded.registry,
+        loaded.overrides,
+        loaded.metadata_rows,
+        loaded.registry_rows,
+        loaded.overrides_rows,
+        broadcast_limit=0,
+    )
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        rows = enriched_columns(enriched_wide(read_projects(spark, medium), big))
+        plan = plan_of(rows)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        from tests.compare import assert_same
+
+        assert_same(rows, medium, enrichment.ENRICH_PROJECTS_SQL)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
