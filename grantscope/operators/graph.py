@@ -1,11 +1,11 @@
-"""Connected components of a node–key link table, by min-label propagation.
-
-Two nodes are connected when they share a key. Every round sends each key the
-smallest label of its nodes and each node the smallest label of its keys;
-both steps are joins followed by partially aggregated `min`s, so a key held
-by very many nodes is reduced map-side. The loop ends when no label changes,
-after at most the component diameter rounds. Lineage is cut every round with
-`checkpoint()` when the session names a checkpoint folder.
+"""Connected components of a node–key link table, by contraction.
+
+Two nodes are connected when they share a key. Every round, each class of
+nodes joins the smallest class that it shares a key with, following such steps
+through a second one, and the links are rewritten between classes. Keys whose
+nodes have all met are dropped, so the links shrink quickly and chains of any
+length settle in about the logarithm of their length. Minima are aggregated
+map-side, so a key held by very many nodes does not gather in one task.
 """
 
 from __future__ import annotations
@@ -13,44 +13,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.operators.lineage import checkpointed
 
-def _cut(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None):
-        return df.checkpoint(eager=True)
-    return df
 
+def _open_links(links: DataFrame) -> DataFrame:
+    """Distinct links of keys that still tie different classes, with the key's smallest class."""
+    links = links.distinct()
+    keys = (
+        links.groupBy("_k")
+        .agg(F.min("_c").alias("_least"), F.max("_c").alias("_most"))
+        .where(F.col("_least") < F.col("_most"))
+    )
+    return checkpointed(links.join(keys.select("_k", "_least"), "_k"))
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 64
+
+def component_labels(
+    nodes: DataFrame, links: DataFrame, node: str = "node", key: str = "key"
 ) -> DataFrame:
-    """(node, component, size): component is the smallest node of its component.
+    """(node, component): component is the smallest node of its component.
 
     `nodes` lists every node once; `links` holds (node, key) pairs. A node
-    without links is its own component of size 1. Node order is Spark's
-    string order, which is Unicode code-point order.
+    without links is its own component. Links with a NULL on either side tie
+    nothing. Text nodes are ordered by code point.
     """
-    links = links.select(F.col(node).alias("_n"), F.col(key).alias("_k")).distinct()
-    labels = _cut(nodes.select(F.col(node).alias("_n"), F.col(node).alias("_label")))
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "_n").groupBy("_k").agg(F.min("_label").alias("_kl"))
-        offered = links.join(key_label, "_k").groupBy("_n").agg(F.min("_kl").alias("_offer"))
-        updated = _cut(
-            labels.join(offered, "_n", "left").select(
-                "_n",
-                F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias(
-                    "_label"
-                ),
-                (F.col("_offer") < F.col("_label")).alias("_moved"),
+    labels = checkpointed(nodes.select(F.col(node).alias("_n"), F.col(node).alias("_c")))
+    links = _open_links(
+        links.select(F.col(node).alias("_c"), F.col(key).alias("_k")).dropna(how="any")
+    )
+    while not links.isEmpty():
+        step = checkpointed(links.groupBy("_c").agg(F.min("_least").alias("_to")))
+        onward = step.select(F.col("_c").alias("_to"), F.col("_to").alias("_then"))
+        step = checkpointed(
+            step.join(onward, "_to", "left").select(
+                "_c", F.least("_to", F.coalesce("_then", "_to")).alias("_to")
             )
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("_n", "_label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("_label").alias("_c")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, F.col("_label") == F.col("_c")).select(
-        F.col("_n").alias(node), F.col("_label").alias("component"), "size"
-    )
+        moved = F.coalesce("_to", "_c").alias("_c")
+        labels = checkpointed(labels.join(step, "_c", "left").select("_n", moved))
+        links = _open_links(links.join(step, "_c", "left").select(moved, "_k"))
+    return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))
+
+
+def connected_components(
+    nodes: DataFrame, links: DataFrame, node: str = "node", key: str = "key"
+) -> DataFrame:
+    """(node, component, size): `component_labels` with the number of nodes of each component."""
+    labels = component_labels(nodes, links, node, key)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(node, "component", "size")
