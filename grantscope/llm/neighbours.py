@@ -49,8 +49,7 @@ def _directions(size: int, table: int) -> tuple[np.ndarray, np.ndarray]:
 @cache
 def _steps() -> np.ndarray:
     """All ways to leave a bucket by at most one slot in each direction, staying first."""
-    steps = np.array(list(itertools.product((0, -1, 1), repeat=DIRECTIONS)))
-    return steps
+    return np.array(list(itertools.product((0, -1, 1), repeat=DIRECTIONS)))
 
 
 def probed(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
@@ -63,7 +62,8 @@ def probed(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     chosen = np.zeros((len(vectors), 1), np.int64)
     if probes > 1:
         steps, inside = _steps(), position - slots
-        border = np.stack([np.zeros_like(inside), inside**2, (1 - inside) ** 2], axis=2)
+        # Indexed by the step: 0 stays, 1 crosses the upper border, -1 (the last) the lower one.
+        border = np.stack([np.zeros_like(inside), (1 - inside) ** 2, inside**2], axis=2)
         # Sum of squared distances to the borders that a step crosses.
         cost = sum(border[:, k, steps[:, k]] for k in range(DIRECTIONS))
         chosen = np.argsort(cost, axis=1, kind="stable")[:, :probes]

@@ -115,11 +115,10 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, start, end, words, new_words, first_doc_id) of each repeated passage.
+    """(doc_id, start, end, words, first_doc_id, copies) of each repeated passage.
 
-    new_words counts the words whose first occurrence this is; a passage with
-    new_words = 0 can go without loss. first_doc_id is the smallest document
-    that holds a part of the passage.
+    first_doc_id is the smallest document that holds a part of the passage.
+    copies lists the parts whose first occurrence is elsewhere.
     """
     found = checkpointed(repeated_chunks(documents))
     order = Window.partitionBy("doc_id").orderBy("place")
@@ -131,8 +130,10 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS)
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
-            F.sum(F.when(is_first, F.col("words")).otherwise(0)).alias("new_words"),
             F.min("first.doc_id").alias("first_doc_id"),
+            F.sort_array(F.collect_list(F.when(~is_first, F.struct("start", "end")))).alias(
+                "copies"
+            ),
         )
         .where(F.col("words") >= min_words)
         .drop("stretch")
@@ -140,13 +141,11 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS)
 
 
 def without_repeats(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """(doc_id, text) with the passages cut out that are kept elsewhere."""
-    gone = (
-        passages.where("new_words = 0")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone"))
+    """(doc_id, text) without the parts of passages that are kept elsewhere."""
+    gone = passages.groupBy("doc_id").agg(
+        F.sort_array(F.flatten(F.collect_list("copies"))).alias("gone")
     )
-    # What stays lies between the end of one passage and the start of the next.
+    # What stays lies between the end of one part and the start of the next.
     starts = F.concat(F.array(F.lit(0)), F.col("gone.end"))
     ends = F.concat(F.col("gone.start"), F.array(F.length("text")))
     kept = F.zip_with(starts, ends, lambda a, b: F.substring("text", a + 1, b - a))
