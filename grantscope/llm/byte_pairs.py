@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantscope.llm.tables import read_table
 
@@ -37,6 +38,8 @@ BREAK = regex.compile(
 )
 PART_CHARACTERS = 1 << 16
 WINDOW_CHARACTERS = 32
+#: Texts whose tokens a worker holds at the same time.
+ROWS_AT_ONCE = 200
 
 
 def load_ranks(path: str) -> bytes:
@@ -101,40 +104,37 @@ def encode_by_halves(
     return reduced(0, len(text))
 
 
-def encoder(ranks: bytes) -> Callable[[Column | str], Column]:
-    """A pandas UDF from text to token ids."""
-
-    def encoded(texts: pd.Series) -> pd.Series:
-        encoding, lengths = tokenizer(ranks)
-        ids = (encode_by_halves(t or "", encoding.encode_to_numpy, lengths) for t in texts)
-        return pd.Series([x.astype(np.int32) for x in ids])
-
-    encoded.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(encoded, "array<int>")
-
-
-def decoder(ranks: bytes) -> Callable[[Column | str], Column]:
-    """A pandas UDF from token ids to the bytes of the text."""
-
-    def decoded(ids: pd.Series) -> pd.Series:
-        encoding, _ = tokenizer(ranks)
-        return pd.Series([encoding.decode_bytes(x.tolist()) for x in ids])
-
-    decoded.__annotations__ = {"ids": pd.Series, "return": pd.Series}
-    return F.pandas_udf(decoded, "binary")
-
-
 def default_vocabulary() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def encoded_rows(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """`documents` with token_ids, the tokens of `text`, and decoded, the bytes they stand for."""
+    """`documents` with token_ids, the tokens of `text`, and decoded, the bytes they stand for.
+
+    Columns that already have these names are replaced.
+    """
     ranks = load_ranks(vocabulary or default_vocabulary())
-    return documents.select("*", encoder(ranks)("text").alias("token_ids")).select(
-        "*", decoder(ranks)("token_ids").alias("decoded")
-    )
+    documents = documents.drop("token_ids", "decoded")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, lengths = tokenizer(ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [
+                    encode_by_halves(text or "", encoding.encode_to_numpy, lengths)
+                    for text in part["text"].to_pylist()
+                ]
+                decoded = [encoding.decode_bytes(x.tolist()) for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded)],
+                    names=[*part.schema.names, "token_ids", "decoded"],
+                )
+
+    schema = StructType([*documents.schema.fields])
+    schema = schema.add("token_ids", "array<int>").add("decoded", "binary")
+    return documents.mapInArrow(encoded, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
