@@ -23,7 +23,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from grantscope.llm.tables import read_table
 
@@ -127,13 +127,14 @@ def encoded_rows(documents: DataFrame, vocabulary: str | None = None) -> DataFra
                     for text in part["text"].to_pylist()
                 ]
                 decoded = [encoding.decode_bytes(x.tolist()) for x in ids]
+                found = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded)],
+                    [*part.columns, *found],
                     names=[*part.schema.names, "token_ids", "decoded"],
                 )
 
     schema = StructType([*documents.schema.fields])
-    schema = schema.add("token_ids", "array<int>").add("decoded", "binary")
+    schema = schema.add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
     return documents.mapInArrow(encoded, schema)
 
 
