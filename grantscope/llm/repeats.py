@@ -3,11 +3,11 @@
 A gear rolling hash over the last characters decides where a chunk ends, so
 equal passages are cut alike wherever they stand, and an insertion only changes
 the chunks around it. Chunks end after white space. Chunks whose digest occurs
-more than once are repeated; a stretch of them with enough words is a passage.
-The first occurrence of a chunk, by document id and place, is the one to keep.
+in several documents are repeated; a stretch of them with enough words is a
+passage. The document with the smallest id is the one to keep a chunk.
 
-A NULL text counts as empty. Rows without an id, and repeated rows of one id
-with the same text, count as one document each and add no repeats of their own.
+A NULL text counts as empty. Rows that share an id count as one document; rows
+without an id are not compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.tables import read_table
-from grantscope.operators.lineage import checkpointed
 
 #: The hash forgets characters that lie further back.
 HASH_CHARACTERS = 16
@@ -67,7 +66,7 @@ def cuts(text: str) -> np.ndarray:
 
 
 def chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, place, start, end, words, digest) of every chunk that holds a word."""
+    """(doc_id, start, end, words, digest) of every chunk that holds a word."""
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -88,52 +87,51 @@ def chunks(documents: DataFrame) -> DataFrame:
 
     cut.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     chunked = F.pandas_udf(cut, "ends array<int>, words array<int>, digests array<long>")
-    found = documents.select("doc_id", chunked("text").alias("c"))
-    return found.select("doc_id", "c.ends", F.posexplode(F.arrays_zip("c.words", "c.digests"))).select(
+    found = documents.where("doc_id is not null").select("doc_id", chunked("text").alias("c"))
+    placed = found.select(
+        "doc_id", "c.ends", F.posexplode(F.arrays_zip("c.words", "c.digests")).alias("at", "chunk")
+    )
+    return placed.select(
         "doc_id",
-        F.col("pos").alias("place"),
-        F.when(F.col("pos") == 0, 0).otherwise(F.get("ends", F.col("pos") - 1)).alias("start"),
-        F.get("ends", "pos").alias("end"),
-        F.col("col.words").alias("words"),
-        F.col("col.digests").alias("digest"),
+        F.coalesce(F.get("ends", F.col("at") - 1), F.lit(0)).alias("start"),
+        F.get("ends", "at").alias("end"),
+        F.col("chunk.words").alias("words"),
+        F.col("chunk.digests").alias("digest"),
     ).where("words > 0")
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The chunks that occur more than once, with the document and place of the first one."""
+    """The chunks that several documents hold, with the smallest id among these."""
     all_chunks = chunks(documents)
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    last = F.max(F.struct("doc_id", "place")).alias("last")
     repeated = (
-        all_chunks.select("digest", "doc_id", "place")
-        .groupBy("digest")
-        .agg(first, last)
-        .where("first < last")
-        .select("digest", "first")
+        all_chunks.groupBy("digest")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+        .where("first_doc_id < last_doc_id")
+        .select("digest", "first_doc_id")
     )
-    return all_chunks.join(repeated, "digest")
+    return all_chunks.join(repeated, "digest").drop("digest")
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """(doc_id, start, end, words, first_doc_id, copies) of each repeated passage.
 
     first_doc_id is the smallest document that holds a part of the passage.
-    copies lists the parts whose first occurrence is elsewhere.
+    copies lists the parts that a document with a smaller id keeps.
     """
-    found = checkpointed(repeated_chunks(documents))
-    order = Window.partitionBy("doc_id").orderBy("place")
-    is_first = F.struct("doc_id", "place") == F.col("first")
+    order = Window.partitionBy("doc_id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")
+    is_copy = F.col("first_doc_id") < F.col("doc_id")
     return (
-        found.withColumn("stretch", F.col("place") - F.row_number().over(order))
+        repeated_chunks(documents)
+        .withColumn("begins", begins)
+        .withColumn("stretch", F.sum("begins").over(order))
         .groupBy("doc_id", "stretch")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
-            F.min("first.doc_id").alias("first_doc_id"),
-            F.sort_array(F.collect_list(F.when(~is_first, F.struct("start", "end")))).alias(
-                "copies"
-            ),
+            F.min("first_doc_id").alias("first_doc_id"),
+            F.sort_array(F.collect_list(F.when(is_copy, F.struct("start", "end")))).alias("copies"),
         )
         .where(F.col("words") >= min_words)
         .drop("stretch")
