@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +36,26 @@ def target_state(spark: SparkSession, path: str) -> str:
     return "complete" if fs.exists(marker) else "partial"
 
 
+def _swap_in(spark: SparkSession, written: str, target: str) -> None:
+    """Move a finished table to `target`; a table that was there stays beside it."""
+    fs, new = _hadoop_path(spark, written)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    old = path(target)
+    if fs.exists(old) and not fs.rename(old, path(f"{target.rstrip('/')}-replaced-{uuid4().hex}")):
+        raise OSError(f"cannot move the old table away: {target}")
+    if not fs.rename(new, old):
+        raise OSError(f"cannot move {written} to {target}")
+
+
+def _register(spark: SparkSession, table: str, target: str, file_format: str) -> None:
+    """Let catalog table `table` read the files at `target`, with their partitions."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        options = {"header": "true"} if file_format == "csv" else {}
+        spark.catalog.createTable(table, path=target, source=file_format, **options)
+
+
 def write_files(
     df: DataFrame,
     target: str,
@@ -45,20 +67,34 @@ def write_files(
     """Write `df` as a folder, optionally registering it as an external catalog table.
 
     The default mode fails when the target exists and leaves it untouched.
-    Under `overwrite`, Spark's commit protocol moves task output into place
-    only when every task has finished, so a stopped attempt never mixes its
-    rows into a later complete write. Text formats carry a header line.
+    Under `overwrite` the new table is written to a folder beside the target
+    and moved into place when it is complete, so a run that fails leaves the old
+    table as it was. The old table stays beside the new one, in a folder whose
+    name ends in `-replaced-` and a number, for the owner to remove. Text formats
+    carry a header line.
     """
     spark = df.sparkSession
-    state = target_state(spark, target) if mode in ("error", "errorifexists") else "absent"
-    if state in ("complete", "partial"):
+    state = target_state(spark, target)
+    if mode in ("error", "errorifexists") and state in ("complete", "partial"):
         raise FileExistsError(f"target exists ({state}): {target}")
-    writer = df.write.format(file_format).mode(mode)
+    swaps = mode == "overwrite" and state in ("complete", "partial")
+    writer = df.write.format(file_format).mode("errorifexists" if swaps else mode)
     if file_format == "csv":
         writer = writer.option("header", True)
+        # Spark would trim blanks at the ends of texts.
+        writer = writer.option("ignoreLeadingWhiteSpace", False)
+        writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if table_name:
+    if swaps:
+        written = f"{target.rstrip('/')}-incoming-{uuid4().hex}"
+        writer.save(written)
+        _swap_in(spark, written, target)
+        if table_name:
+            _register(spark, table_name, target, file_format)
+            if partition_by:
+                spark.catalog.recoverPartitions(table_name)
+    elif table_name:
         writer.option("path", target).saveAsTable(table_name)
     else:
         writer.save(target)

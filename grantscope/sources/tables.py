@@ -2,13 +2,12 @@
 
 Projects and their manifest grow with the data and are always read lazily, so
 filters and column selections reach the Parquet scan. The dimensions are small
-fixed lists; `Dimensions` counts each one once and only hints a broadcast when
+fixed lists; `Dimensions` counts each one and only hints a broadcast when
 the count stays under a bound, otherwise Spark plans an ordinary shuffle join.
 """
 
 from __future__ import annotations
 
-import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +42,6 @@ TABLE_SCHEMAS = {
     "name_overrides": OVERRIDES_DDL,
 }
 
-_row_counts: dict[tuple[str, str], int] = {}
-_row_counts_lock = threading.Lock()
-_dimensions: dict[tuple[str, str], "Dimensions"] = {}
-
-
-def _application(spark: SparkSession) -> str:
-    """The running application's id, which scopes the per-session memos."""
-    return spark.conf.get("spark.app.id", "") or str(id(spark))
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -80,18 +70,6 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_files")
 
 
-def counted_rows(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Row count of a dimension, computed once per application and path."""
-    key = (_application(spark), path)
-    with _row_counts_lock:
-        if key in _row_counts:
-            return _row_counts[key]
-    n = df.count()
-    with _row_counts_lock:
-        _row_counts[key] = n
-    return n
-
-
 @dataclass
 class Dimensions:
     """The country metadata, the ISO registry and the manual name overrides.
@@ -218,30 +196,10 @@ class Dimensions:
         return self._cache[key]
 
 
-def load_dimensions(spark: SparkSession, folder: str, refresh: bool = False) -> Dimensions:
-    """Read the three dimension tables of a table folder and bound their sizes.
-
-    The dimensions are fixed lookup lists, so they are read and counted once
-    per application and folder; `refresh=True` reads them again.
-    """
-    key = (_application(spark), folder)
-    with _row_counts_lock:
-        if not refresh and key in _dimensions:
-            return _dimensions[key]
-    tables = {}
-    counts = {}
-    for name in ("country_metadata", "iso_registry", "name_overrides"):
-        df = read_table(spark, folder, name)
-        tables[name] = df
-        counts[name] = df.count() if refresh else counted_rows(spark, table_path(folder, name), df)
-    dims = Dimensions(
-        metadata=tables["country_metadata"],
-        registry=tables["iso_registry"],
-        overrides=tables["name_overrides"],
-        metadata_rows=counts["country_metadata"],
-        registry_rows=counts["iso_registry"],
-        overrides_rows=counts["name_overrides"],
+def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
+    """Read the three dimension tables of a table folder as they are now, and count their rows."""
+    return Dimensions.from_frames(
+        metadata=read_table(spark, folder, "country_metadata"),
+        registry=read_table(spark, folder, "iso_registry"),
+        overrides=read_table(spark, folder, "name_overrides"),
     )
-    with _row_counts_lock:
-        _dimensions[key] = dims
-    return dims
