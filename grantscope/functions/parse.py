@@ -106,8 +106,12 @@ def utc_month(c: Column | str) -> Column:
 
 
 def alias_key(c: Column | str) -> Column:
-    """Case-folded text used to match names and codes ignoring letter case."""
-    return F.lower(_col(c))
+    """Text for matching names and codes ignoring letter case, lower-cased letter by letter.
+
+    Lower-casing whole texts would turn İ into two characters and a Σ at the
+    end of a word into ς.
+    """
+    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, digits: int = 1) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators.enrich import keep_records
@@ -55,20 +55,16 @@ def approx_heavy_country_names(
     """Country spellings holding at least `share` of kept records, with their counts.
 
     Spellings are few next to records, so the counts are exact: a partial
-    aggregate per task, then one row per spelling; the share is taken over
-    those aggregated rows.
+    aggregate per task, then one row per spelling; the share is taken of the
+    number of records, counted beforehand.
     """
     counts = (
         keep_records(read_projects(spark, folder))
         .groupBy("countryname")
         .agg(F.count(F.lit(1)).alias("approx_records"))
     )
-    total = F.sum("approx_records").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("approx_records") >= F.lit(share) * F.col("_total"))
-        .select("countryname", "approx_records")
-    )
+    total = keep_records(read_projects(spark, folder)).count()
+    return counts.where(F.col("approx_records") >= F.lit(share * total))
 
 
 # Check of the heavy-spelling report, as a DuckDB statement over the landed tables

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grantscope.operators.lineage import sized_for_broadcast
 from grantscope.functions import percent_share, round_half_up_ratio
 from grantscope.operators.report import with_share
 from grantscope.plans.enrichment import enriched_rows
@@ -281,7 +282,7 @@ def impute_income_from_region(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("_mode"),
     )
     joined = rows.join(
-        best.select("_mode_region", "_mode"),
+        sized_for_broadcast(best.select("_mode_region", "_mode")),
         F.col("regionname").eqNullSafe(F.col("_mode_region")),
         "left",
     )

@@ -11,14 +11,14 @@ from grantscope.operators import history
 from grantscope.operators.enrich import keep_records
 from grantscope.operators.report import with_share
 from grantscope.plans.enrichment import enriched_rows
+from grantscope.plans.jobs import fresh_target
 from grantscope.plans.sql import ENRICHED_COLUMNS, share_sql, with_enriched
 from grantscope.sources.schemas import ENRICHED_FIELDS, LOCATION_FIELDS
+from grantscope.sources.sinks import target_state, write_files
 from grantscope.sources.tables import (
     BROADCAST_ROW_LIMIT,
-    counted_rows,
     read_export_files,
     read_projects,
-    table_path,
 )
 
 STATE_FIELDS = [*ENRICHED_FIELDS, "exported_at", *LOCATION_FIELDS]
@@ -27,7 +27,7 @@ STATE_FIELDS = [*ENRICHED_FIELDS, "exported_at", *LOCATION_FIELDS]
 def bounded_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The landing manifest, hinted for broadcast while its row count is bounded."""
     manifest = read_export_files(spark, folder)
-    rows = counted_rows(spark, table_path(folder, "export_files"), manifest)
+    rows = manifest.count()
     return F.broadcast(manifest) if rows <= BROADCAST_ROW_LIMIT else manifest
 
 
@@ -61,9 +61,18 @@ def state_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*STATE_FIELDS, "projectstatus")
 
 
+def update_state_table(updates: DataFrame, target: str) -> None:
+    """Merge `updates` into the current-state table at `target`, which may not exist yet."""
+    spark = updates.sparkSession
+    known = spark.read.parquet(target) if target_state(spark, target) == "complete" else None
+    write_files(merge_state(known, updates), target, mode="overwrite")
+
+
 def upsert_latest_project_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state table: one row per project id, the latest exported version winning."""
-    return current_state(spark, folder).select(*STATE_FIELDS)
+    target = fresh_target(spark, "project-state")
+    update_state_table(state_candidates(spark, folder), target)
+    return spark.read.parquet(target).select(*STATE_FIELDS)
 
 
 def grants_by_income_group_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from grantscope.functions import amount_is_bad, date_is_bad, utc_month
 from grantscope.operators.enrich import PREAMBLE_RECORDS, enrich
+from grantscope.plans.jobs import fresh_target
 from grantscope.plans.sql import sql_amount, sql_date
 from grantscope.sources.schemas import AMOUNT_FIELDS, DATE_FIELDS
+from grantscope.sources.sinks import write_files
 from grantscope.sources.tables import (
     load_dimensions,
     read_export_files,
@@ -155,7 +157,7 @@ def project_file_intake_validation(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+def bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per wide record and failed check, with the offending text."""
     checks = [
         F.when(
@@ -228,10 +230,8 @@ def write_quarantine(
     table_name: str | None = None,
 ) -> None:
     """Write the quarantined records of a table folder to their own table."""
-    from grantscope.sources.sinks import write_files
-
     write_files(
-        quarantine_bad_records(spark, folder),
+        bad_records(spark, folder),
         target,
         file_format=file_format,
         mode=mode,
@@ -239,6 +239,13 @@ def write_quarantine(
     )
 
 
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per wide record and failed check, written to a table of their own and read back."""
+    target = fresh_target(spark, "quarantine")
+    write_quarantine(spark, folder, target)
+    return spark.read.parquet(target)
+
+
 # Checks of the jobs above, as DuckDB statements over the landed tables.
 EXPORT_ARRIVAL_LAG_SQL = """SELECT f.file_id, f.layout, timezone('UTC', f.exported_at) AS exported_at,
   timezone('UTC', f.arrived_at) AS arrived_at,

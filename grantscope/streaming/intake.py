@@ -52,7 +52,8 @@ def landed_records(
         spark.readStream.schema(schema or TABLE_SCHEMAS["projects"])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
-        .option("maxFileAge", "3650d")
+        # Files are never too old to be read, however late they land.
+        .option("maxFileAge", "36500000d")
         .parquet(landing)
     )
 
@@ -179,7 +180,14 @@ def start_running_grants(
         .groupBy("income_group")
         .agg(F.sum("grantamt").alias("total_grant"))
     )
-    return _start_update_log(totals, target, checkpoint, available_now)
+    # A handful of groups needs one state partition; each further one costs a commit per file.
+    spark = records.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        return _start_update_log(totals, target, checkpoint, available_now)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def running_grants_report(spark: SparkSession, target: str) -> DataFrame:
