@@ -53,7 +53,7 @@ def test_top_k_limits_rows_before_the_shuffle(spark, medium):
 
 
 def test_latest_state_is_an_aggregate_not_a_window(spark, medium):
-    plan = plan_of(history.upsert_latest_project_state(spark, medium))
+    plan = plan_of(history.current_state(spark, medium))
     assert "max_by" in plan
     assert "Window" not in plan
 
