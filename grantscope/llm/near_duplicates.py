@@ -6,10 +6,11 @@
 2. Bands of the signature are buckets. Documents with equal sets are one node.
 3. In each bucket every node is compared with one hub only, so the number of
    pairs follows the number of documents. Links are confirmed on the full sets.
-4. Where a bucket still holds nodes of different components, more hubs are
-   taken, eight times as many each time, until all its nodes have met or been
-   compared. So no link inside a bucket is lost. Nodes with too many shingles
-   of their own to be linked at all leave beforehand.
+4. Where a bucket still holds nodes of different components, about eight more
+   hubs are taken. Nodes that are still apart then are compared by their rarest
+   shingles, which finds every link that is left. So no link inside a bucket is
+   lost. Nodes with too many shingles of their own to be linked at all leave
+   beforehand.
 
 Texts are compared after lower-casing A-Z. A text with fewer words than a
 shingle is one shingle; a text without words (or NULL) is linked with nothing.
@@ -25,7 +26,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.tables import packed, read_table
@@ -151,13 +152,10 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )[["bucket", "doc", "n"]]
 
 
-def _more_links(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, step: int
-) -> tuple[DataFrame, DataFrame]:
-    """(members of buckets that are still mixed, new links), with about 8**step hubs a bucket.
+def _still_mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """`members` of buckets that hold different components, with these and the bucket's size.
 
-    A node is a hub if the low bits of its hash are zero. Each step looks at
-    three bits fewer, so earlier hubs stay hubs and are not compared again.
+    The size is given in bits.
     """
     named = members.join(labels, "doc")
     mixed = (
@@ -169,28 +167,75 @@ def _more_links(
         )
         .where("low < high")
     )
-    members = checkpointed(named.join(mixed.select("bucket", "bits"), "bucket"))
+    return checkpointed(named.join(mixed.select("bucket", "bits"), "bucket"))
 
-    def is_hub(at: int) -> Column:
-        mask = F.expr(f"shiftleft(1L, greatest(bits - {3 * at}, 0)) - 1")
-        return F.xxhash64("doc").bitwiseAND(mask) == 0
 
-    # At step 0 no node has been a hub by its hash yet.
-    new = is_hub(step) & ~is_hub(step - 1) if step else is_hub(0)
-    hubs = members.where(new).select(
+def _hub_links(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """New links between the nodes of mixed buckets and about eight more hubs in each.
+
+    A node is a hub if the low bits of its hash are zero.
+    """
+    mask = F.expr("shiftleft(1L, greatest(bits - 3, 0)) - 1")
+    hubs = mixed.where(F.xxhash64("doc").bitwiseAND(mask) == 0).select(
         "bucket",
         F.col("doc").alias("hub"),
         F.col("n").alias("hub_n"),
         F.col("component").alias("hub_component"),
     )
     pairs = (
-        members.join(hubs, "bucket")
+        mixed.join(hubs, "bucket")
         .where((F.col("component") != F.col("hub_component")) & _sizes_allow("n", "hub_n", percent))
         .select("doc", "hub")
         .distinct()
     )
-    left = members.where(F.col("bits") > 3 * step).select("bucket", "doc", "n")
-    return left, checkpointed(confirmed(pairs, sets, percent))
+    return checkpointed(confirmed(pairs, sets, percent))
+
+
+def _rare_shingle_links(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different components among the nodes of mixed buckets.
+
+    Each node's shingles are ordered from the rarest to the most frequent one.
+    At the first shingle that two nodes share, both must have enough shingles
+    left for the similarity. So only their rarest shingles are compared, and
+    nodes that merely share a frequent passage do not meet.
+    """
+    nodes = mixed.select(F.col("doc").alias("doc_id"), "n", "component").distinct()
+    hashes = sets.join(nodes, "doc_id").select(
+        F.col("doc_id").alias("doc"), "n", "component", F.explode("hashes").alias("hash")
+    )
+    shared = checkpointed(
+        hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    )
+    frequent_first = Window.partitionBy("doc").orderBy(F.desc("holders"), F.desc("hash"))
+    rare = checkpointed(
+        hashes.join(shared, "hash")
+        # Shared shingles from this one on.
+        .withColumn("left", F.row_number().over(frequent_first))
+        .where(100 * F.col("left") >= percent * F.col("n"))
+        .select("hash", "doc", "n", "component", "left")
+    )
+    # The smaller set of a pair needs more of its shingles in common than the larger one.
+    smaller = rare.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).select(
+        "hash",
+        F.col("doc").alias("hub"),
+        F.col("n").alias("hub_n"),
+        F.col("component").alias("hub_component"),
+        F.col("left").alias("hub_left"),
+    )
+    pairs = (
+        rare.join(smaller, "hash")
+        .where(
+            (F.col("component") != F.col("hub_component"))
+            & (F.struct("hub_n", "hub") < F.struct("n", "doc"))
+            & (
+                (100 + percent) * F.least("left", "hub_left")
+                >= percent * (F.col("n") + F.col("hub_n"))
+            )
+        )
+        .select("doc", "hub")
+        .distinct()
+    )
+    return checkpointed(confirmed(pairs, sets, percent))
 
 
 def components(documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -227,14 +272,12 @@ def components(documents: DataFrame, size: int, percent: int) -> DataFrame:
     copies = texts.join(copies, "set_digest").select(F.col("doc_id").alias("doc"), "first")
     labels = _labelled(ids, copies.toDF("doc", "hub").union(links))
     members = _linkable(members.select("bucket", "doc", "n"), sets, percent)
-    step = 0
-    while True:
-        members, links = _more_links(members, labels, sets, percent, step)
-        if not links.isEmpty():
-            labels = _merged(labels, links)
-        if members.isEmpty():
+    for more_links in (_hub_links, _rare_shingle_links):
+        mixed = _still_mixed(members, labels)
+        if mixed.isEmpty():
             break
-        step += 1
+        labels = _merged(labels, more_links(mixed, sets, percent))
+        members = mixed.select("bucket", "doc", "n")
     return signed.join(labels.withColumnRenamed("doc", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
