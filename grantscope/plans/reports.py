@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from grantscope.sources.tables import (
     read_projects_narrow,
 )
 
+log = logging.getLogger(__name__)
+
+#: Names without a code or an income group that the narrow report logs of each kind.
+LOGGED_NAMES = 20
+
 
 def grants_by_income_group(
     spark: SparkSession, folder: str, profile: str = DEFAULT_PROFILE
@@ -54,10 +61,20 @@ def grants_by_income_group_all_profiles(spark: SparkSession, folder: str) -> Dat
 
 
 def narrow_export_grant_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Grant report over the narrow export, resolved with the notebook overrides."""
-    dims = load_dimensions(spark, folder)
-    rows = enriched_narrow(read_projects_narrow(spark, folder), dims, "notebook")
-    return report.grants_by_income_group(rows)
+    """Grant report over the narrow export, resolved with the notebook overrides.
+
+    Row counts around each join and the most frequent names without a code or
+    an income group are logged first.
+    """
+    audits = narrow_export_audits(spark, folder)
+    for name in ("duplicate_rows", "stage_counts"):
+        for row in audits[name].collect():
+            log.info("%s: %s", name, row.asDict())
+    for name in ("missing_code", "missing_income"):
+        most = F.desc("records"), "countryname"
+        for row in audits[name].orderBy(*most).limit(LOGGED_NAMES).collect():
+            log.info("%s: %s", name, row.asDict())
+    return audits["report"]
 
 
 def commitments_by_income_group(spark: SparkSession, folder: str) -> DataFrame:

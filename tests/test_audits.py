@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantscope.plans import audits as a
+from grantscope.plans import reports
 from tests.compare import assert_same
 
 CASES = [
@@ -57,3 +58,10 @@ def test_deduplicated_rows_never_exceed_distinct_raw_rows(spark, request, which)
         r["stage"]: r["distinct_rows"] for r in a.audit_duplicate_rows(spark, folder).collect()
     }["after_join"]
     assert enrichment.dedupe_exact_rows(spark, folder).count() <= distinct
+
+
+def test_narrow_report_logs_its_audits(spark, small, caplog):
+    with caplog.at_level("INFO", logger=reports.__name__):
+        reports.narrow_export_grant_report(spark, small)
+    logged = {record.args[0] for record in caplog.records}
+    assert {"duplicate_rows", "stage_counts", "missing_code", "missing_income"} == logged
