@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -317,6 +318,28 @@ def test_large_group_of_graded_copies(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == expected
 
 
+def test_rare_shingles_find_every_link(spark):
+    # Made-up sets: a frequent passage with own and shared shingles in between.
+    draw = random.Random(3)
+    sets = []
+    for _ in range(120):
+        shared = set(draw.sample(range(40), draw.randint(33, 40)))
+        sets.append(sorted(shared | {100 + draw.randrange(30) for _ in range(draw.randrange(4))}))
+    hashes = spark.createDataFrame(list(enumerate(sets)), "doc_id long, hashes array<long>")
+    nodes = hashes.selectExpr(
+        "1L as bucket", "doc_id as doc", "size(hashes) as n", "doc_id as component"
+    )
+    found = near_duplicates._rare_shingle_links(nodes, hashes, 85).collect()
+    wanted = {
+        frozenset((i, j))
+        for i, a in enumerate(sets)
+        for j, b in enumerate(sets[:i])
+        if 100 * len({*a} & {*b}) >= 85 * len({*a} | {*b})
+    }
+    assert wanted
+    assert {frozenset(pair) for pair in found} == wanted
+
+
 def test_chunks_cover_the_text():
     for text in [t for t in ODD_TEXTS if t] + ["word " * 500]:
         ends = repeats.cuts(text).tolist()
