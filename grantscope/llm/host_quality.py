@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.tables import BLANKS, blank_separated_words, packed, read_table
 from grantscope.operators.lineage import checkpointed, sized_for_broadcast
 
+#: Words of a window; a power of two.
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -51,22 +52,23 @@ def measured(texts: DataFrame) -> DataFrame:
         _repeated_lines(text).cast("long").alias("n_dup_lines"),
     )
     kept += [F.col(c) for c in ("word_chars", "n_symbols", "n_dup_lines")]
-    w = F.col("words")
     windows = words.select(
         *kept,
-        F.size(w).cast("long").alias("n_words"),
-        F.when(
-            F.size(w) >= WINDOW,
-            F.transform(
-                F.sequence(F.lit(0), F.size(w) - WINDOW),
-                lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]),
-            ),
-        )
-        .otherwise(F.array().cast("array<long>"))
-        .alias("hashes"),
+        F.size("words").cast("long").alias("n_words"),
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
     kept.append(F.col("n_words"))
     h = F.col("hashes")
+    covered = 1
+    while covered < WINDOW:
+        # Joined with the hash that follows its last word, each hash covers twice as many words.
+        windows = windows.select(
+            *kept,
+            F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + covered))).alias("hashes"),
+        )
+        covered *= 2
+    whole = F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)).cast("int")
+    windows = windows.select(*kept, F.slice(h, F.lit(1), whole).alias("hashes"))
     ordered = windows.select(
         *kept,
         F.when(
@@ -109,7 +111,7 @@ def any_rule_failed() -> Column:
 
 
 def host_rates(documents: DataFrame) -> DataFrame:
-    """(host, failure_rate) from measured documents with a `host` column.
+    """(host, failure_rate) from documents (host, failed).
 
     The rate is the mean of the host's beta posterior. The prior's mean and
     strength come from the mean and variance of the hosts' raw rates.
@@ -119,7 +121,7 @@ def host_rates(documents: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(
             F.count(F.lit(1)).alias("documents"),
-            F.sum(any_rule_failed().cast("long")).alias("failures"),
+            F.sum(F.col("failed").cast("long")).alias("failures"),
         )
     )
     rate = F.col("failures") / F.col("documents")
@@ -131,15 +133,18 @@ def host_rates(documents: DataFrame) -> DataFrame:
     return hosts.select("host", posterior.alias("failure_rate"))
 
 
-def judged(
-    documents: DataFrame, rates: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE
-) -> DataFrame:
+def acceptable_host() -> Column:
+    """The host does not fail mostly, or is unknown."""
+    return F.coalesce("failure_rate", F.lit(0.0)) <= MAX_HOST_FAILURE_RATE
+
+
+def judged(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Measured `documents` with host_failure_rate, base_failed and kept."""
     return documents.join(sized_for_broadcast(rates), "host", "left").select(
         *[F.col(c) for c in documents.columns],
         F.col("failure_rate").alias("host_failure_rate"),
         base_failed().alias("base_failed"),
-        (~base_failed() & (F.coalesce("failure_rate", F.lit(0.0)) <= max_rate)).alias("kept"),
+        (~base_failed() & acceptable_host()).alias("kept"),
     )
 
 
@@ -150,10 +155,21 @@ def passing_documents(documents: DataFrame, host: str = "source") -> DataFrame:
         F.col(host).cast("string").alias("host"),
         F.col("text"),
     )
-    rates = host_rates(measured(texts.select("host", "text")))
-    # A filter would be moved below the measures and compute them again for every use.
-    passing = F.explode(F.when(F.col("kept"), F.array("row")))
-    return judged(measured(texts), rates).select(passing.alias("row")).select("row.*")
+    # Written once with the rows, since measuring the texts again would cost more.
+    tried = checkpointed(
+        measured(texts).select(
+            F.when(~base_failed(), F.col("row")).alias("row"),
+            "host",
+            any_rule_failed().alias("failed"),
+        )
+    )
+    rates = sized_for_broadcast(host_rates(tried))
+    return (
+        tried.where("row is not null")
+        .join(rates, "host", "left")
+        .where(acceptable_host())
+        .select("row.*")
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +178,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     figures = checkpointed(
         measured(documents.select("doc_id", F.col("source").alias("host"), "text"))
     )
-    return judged(figures, host_rates(figures)).select(
+    rates = host_rates(figures.select("host", any_rule_failed().alias("failed")))
+    return judged(figures, rates).select(
         "doc_id", *MEASURES, "base_failed", "kept", "host", "host_failure_rate"
     )
