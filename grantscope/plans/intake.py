@@ -31,16 +31,31 @@ def export_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Landing delay of each file, whether it was late, and whether it overtook another.
 
     A file is out of order when another file of its layout was exported
-    earlier but arrived later. A running maximum of arrival time over files
-    exported strictly earlier answers that for every file in one sorted pass
-    per layout over the manifest (one row per file).
+    earlier but arrived later. The latest arrival among files exported before
+    is taken from earlier days, reduced to one row each, and from the file's
+    own day. So no task sorts all files of a layout.
     """
-    files = read_export_files(spark, folder)
-    earlier = (
-        Window.partitionBy("layout")
+    day = F.floor(F.unix_micros("exported_at") / F.lit(MICROS_PER_DAY)).alias("day")
+    files = read_export_files(spark, folder).select("*", day)
+    earlier_days = (
+        Window.partitionBy("layout").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = (
+        files.groupBy("layout", "day")
+        .agg(F.max("arrived_at").alias("latest"))
+        .select("layout", "day", F.max("latest").over(earlier_days).alias("latest_before"))
+        .alias("d")
+    )
+    same_day = F.col("f.layout").eqNullSafe(F.col("d.layout")) & F.col("f.day").eqNullSafe(
+        F.col("d.day")
+    )
+    files = files.alias("f").join(days, same_day).select("f.*", "latest_before")
+    earlier_that_day = (
+        Window.partitionBy("layout", "day")
         .orderBy(F.unix_micros("exported_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
+    latest_before = F.greatest("latest_before", F.max("arrived_at").over(earlier_that_day))
     lag_hours = _lag_micros().cast("double") / F.lit(float(MICROS_PER_HOUR))
     return files.select(
         "file_id",
@@ -49,9 +64,7 @@ def export_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
         "arrived_at",
         lag_hours.alias("lag_hours"),
         (lag_hours > F.lit(LATE_AFTER_HOURS)).alias("late"),
-        F.coalesce(F.max("arrived_at").over(earlier) > F.col("arrived_at"), F.lit(False)).alias(
-            "out_of_order"
-        ),
+        F.coalesce(latest_before > F.col("arrived_at"), F.lit(False)).alias("out_of_order"),
     )
 
 
