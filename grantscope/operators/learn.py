@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.operators.lineage import checkpointed
+
 CATEGORICAL = ["regionname", "lendinginstr", "projectfinancialtype"]
 TRIGRAM_FEATURES = 1 << 14
 
@@ -64,6 +66,7 @@ def income_pipeline(max_iter: int = 12, reg: float = 1e-3) -> Pipeline:
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
+        weightCol="_records",
         predictionCol="_prediction",
         probabilityCol="_probability",
         family="multinomial",
@@ -76,17 +79,14 @@ def income_pipeline(max_iter: int = 12, reg: float = 1e-3) -> Pipeline:
 def fit_income_model(classified: DataFrame, **kwargs) -> PipelineModel:
     """Fit on rows with a known `income_group`.
 
-    The prepared rows are persisted (memory, spilling to disk) for the
-    length of the fit, since the indexers and every optimizer step read them;
-    the cache is released afterwards.
+    Records with the same inputs and group are fitted once, weighted by their
+    number. Spellings and categories repeat a lot, so what the optimizer reads
+    in every step grows far more slowly than the records.
     """
-    from pyspark import StorageLevel
-
-    prepared = prepare(classified).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return income_pipeline(**kwargs).fit(prepared)
-    finally:
-        prepared.unpersist()
+    distinct = classified.groupBy("countryname", *CATEGORICAL, "income_group").agg(
+        F.count(F.lit(1)).cast("double").alias("_records")
+    )
+    return income_pipeline(**kwargs).fit(prepare(checkpointed(distinct)))
 
 
 def predict_income(model: PipelineModel, rows: DataFrame) -> DataFrame:
