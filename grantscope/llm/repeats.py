@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, by content-defined chunking.
+"""Passages that stand at several places, by content-defined chunking.
 
-A gear rolling hash over the last characters decides where a chunk ends, so
-equal passages are cut alike wherever they stand, and an insertion only changes
-the chunks around it. Chunks end after white space. Chunks whose digest occurs
-in several documents are repeated; a stretch of them with enough words is a
-passage. The document with the smallest id is the one to keep a chunk.
+A gear rolling hash over the last characters decides at which word ends a chunk
+ends, so equal passages are cut alike wherever they stand, and an insertion only
+changes the chunks around it. From each cut on, a run of
+whole chunks with enough words gets one digest. A run is repeated if another
+document holds it too; runs that overlap or touch form a passage. The document
+with the smallest id keeps a run.
 
 A NULL text counts as empty. Rows that share an id count as one document; rows
 without an id are not compared.
@@ -27,9 +28,9 @@ from grantscope.llm.tables import read_table
 HASH_CHARACTERS = 16
 #: One word end in this many closes a chunk.
 WORDS_PER_CHUNK = 4
-MAX_CHUNK_CHARACTERS = 400
-#: Words of repeated chunks in a row that make a passage. The words before the first and after
-#: the last common cut are not counted, so passages of about 15 words more are found for sure.
+#: Longer words count as several.
+MAX_WORD_CHARACTERS = 400
+#: Words of a run.
 MIN_PASSAGE_WORDS = 28
 
 
@@ -38,9 +39,32 @@ def _gear() -> np.ndarray:
     return np.random.default_rng(11).integers(0, 2**32, 4096, dtype=np.uint32)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
+def word_places(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words between ASCII blanks."""
+    letter = np.zeros(len(points) + 2, np.int8)
+    letter[1:-1] = (points != 32) & ((points < 9) | (points > 13))
+    change = np.diff(letter)
+    starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    if (ends - starts > MAX_WORD_CHARACTERS).any():
+        pairs = zip(starts, ends, strict=True)
+        starts = np.concatenate([np.arange(a, b, MAX_WORD_CHARACTERS) for a, b in pairs])
+        ends = np.minimum(starts + MAX_WORD_CHARACTERS, ends[np.searchsorted(ends, starts, "right")])
+    return starts, ends
+
+
 def cuts(text: str) -> np.ndarray:
     """Ends of the chunks of a text, in code points; the last is the end of the text."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    points = code_points(text)
+    starts, ends = word_places(points)
+    return np.append(starts[_first_words(points, ends)], len(points))
+
+
+def _first_words(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers of the words that follow a cut."""
     rolled = _gear()[points % 4096]
     reach = 1
     while reach < HASH_CHARACTERS:
@@ -49,92 +73,115 @@ def cuts(text: str) -> np.ndarray:
         older[reach:] = rolled[:-reach]
         rolled = rolled + (older << np.uint32(reach))
         reach *= 2
-    blank = (points == 32) | ((points >= 9) & (points <= 13))
-    ends_word = blank.copy()
-    ends_word[:-1] &= ~blank[1:]
-    chosen = (rolled >> np.uint32(16)) % WORDS_PER_CHUNK == 0
-    ends = np.flatnonzero(ends_word & chosen) + 1
-    ends = np.append(ends[ends < len(points)], len(points))
-    if (np.diff(ends, prepend=0) > MAX_CHUNK_CHARACTERS).any():
-        starts = np.concatenate([[0], ends[:-1]])
-        parts = [
-            np.append(np.arange(a + MAX_CHUNK_CHARACTERS, b, MAX_CHUNK_CHARACTERS), b)
-            for a, b in zip(starts, ends, strict=True)
-        ]
-        ends = np.concatenate(parts)
-    return ends
-
-
-def chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, end, words, digest) of every chunk that holds a word."""
-
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    chosen = np.flatnonzero((rolled[ends - 1] >> np.uint32(16)) % WORDS_PER_CHUNK == 0) + 1
+    return chosen[chosen < len(ends)]
+
+
+def text_runs(text: str, min_words: int) -> tuple[np.ndarray, ...]:
+    """(start, end, first word, word after the last, digest, again) of each run, as arrays.
+
+    again tells that an earlier run of the text has the same digest.
+    """
+    points = code_points(text)
+    starts, ends = word_places(points)
+    n = len(starts)
+    if n < min_words:
+        return tuple(np.array([], kind) for kind in (np.int32,) * 4 + (np.int64, np.bool_))
+    borders = np.concatenate([[0], _first_words(points, ends), [n]])
+    first = borders[borders <= n - min_words]
+    last = borders[np.searchsorted(borders, first + min_words)]
+    if last[-1] < n:  # the end of the text belongs to a run as well
+        first, last = np.append(first, first[-1]), np.append(last, n)
+    letters = memoryview(points).cast("B")
+    places = zip((4 * starts[first]).tolist(), (4 * ends[last - 1]).tolist(), strict=True)
+    digests = np.array([xxhash.xxh3_64_intdigest(letters[a:b]) for a, b in places], np.uint64)
+    again = np.ones(len(digests), np.bool_)
+    again[np.unique(digests, return_index=True)[1]] = False
+    after = np.append(starts, len(points))[last]
+    found = [x.astype(np.int32) for x in (starts[first], after, first, last)]
+    return (*found, digests.view(np.int64), again)
+
+
+def runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, holder, start, end, first, last, digest, again) of every run of chunks.
+
+    holder is a number for the document and its text.
+    """
+    columns = ["start", "end", "first", "last", "digest", "again"]
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                text = text or ""
-                ends = cuts(text).tolist() if text else []
-                pieces = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-                digests = [xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace")) for x in pieces]
-                rows.append(
-                    (
-                        np.array(ends, np.int32),
-                        np.array([len(x.split()) for x in pieces], np.int32),
-                        np.array(digests, np.uint64).view(np.int64),
-                    )
-                )
-            yield pd.DataFrame(rows, columns=["ends", "words", "digests"])
+            yield pd.DataFrame([text_runs(x or "", min_words) for x in texts], columns=columns)
 
-    cut.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    chunked = F.pandas_udf(cut, "ends array<int>, words array<int>, digests array<long>")
-    found = documents.where("doc_id is not null").select("doc_id", chunked("text").alias("c"))
-    placed = found.select(
-        "doc_id", "c.ends", F.posexplode(F.arrays_zip("c.words", "c.digests")).alias("at", "chunk")
+    find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    found = F.pandas_udf(
+        find,
+        "start array<int>, end array<int>, first array<int>, last array<int>, "
+        "digest array<long>, again array<boolean>",
     )
-    return placed.select(
-        "doc_id",
-        F.coalesce(F.get("ends", F.col("at") - 1), F.lit(0)).alias("start"),
-        F.get("ends", "at").alias("end"),
-        F.col("chunk.words").alias("words"),
-        F.col("chunk.digests").alias("digest"),
-    ).where("words > 0")
-
-
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The chunks that several documents hold, with the smallest id among these."""
-    all_chunks = chunks(documents)
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    by_text = documents.select(
+        "doc_id", F.xxhash64("doc_id", "text", own).alias("holder"), found("text").alias("r")
+    )
+    run = F.explode(F.arrays_zip(*[F.col(f"r.{c}").alias(c) for c in columns])).alias("run")
+    return by_text.select("doc_id", "holder", run).select("doc_id", "holder", "run.*")
+
+
+def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
+    """The runs that stand in several documents, with the smallest id among their documents."""
+    all_runs = runs(documents.where("doc_id is not null"), min_words)
+    place = F.col("doc_id")
     repeated = (
-        all_chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
+        all_runs.select("digest", "doc_id", place.alias("place"))
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.min("place").alias("one"),
+            F.max("place").alias("other"),
+        )
+        .where("one < other")
         .select("digest", "first_doc_id")
     )
-    return all_chunks.join(repeated, "digest").drop("digest")
+    return all_runs.join(repeated, "digest").drop("digest")
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """(doc_id, start, end, words, first_doc_id, copies) of each repeated passage.
 
     first_doc_id is the smallest document that holds a part of the passage.
-    copies lists the parts that a document with a smaller id keeps.
+    copies lists the parts that are kept by a document with a smaller id, or at
+    an earlier place of the same text.
     """
-    order = Window.partitionBy("doc_id").orderBy("start")
+    order = Window.partitionBy("doc_id", "holder").orderBy("start", "end")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     begins = F.coalesce(F.col("start") > F.lag("end").over(order), F.lit(True)).cast("int")
-    is_copy = F.col("first_doc_id") < F.col("doc_id")
+    kept_elsewhere = F.coalesce(
+        F.col("first_doc_id") < F.col("doc_id"), F.col("first_doc_id").isNotNull()
+    )
+    copy_end = F.when(F.col("again") | kept_elsewhere, F.col("end"))
+    # Runs overlap: each adds what lies behind the copies before it.
+    copy_start = F.greatest("start", F.max("copy_end").over(before))
     return (
-        repeated_chunks(documents)
-        .withColumn("begins", begins)
-        .withColumn("stretch", F.sum("begins").over(order))
-        .groupBy("doc_id", "stretch")
+        repeated_runs(documents, min_words)
+        .withColumn("copy_end", copy_end)
+        .withColumns({"begins": begins, "copy_start": copy_start})
+        .withColumn("stretch", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "holder", "stretch")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").alias("words"),
+            (F.max("last") - F.min("first")).cast("long").alias("words"),
             F.min("first_doc_id").alias("first_doc_id"),
-            F.sort_array(F.collect_list(F.when(is_copy, F.struct("start", "end")))).alias("copies"),
+            F.sort_array(
+                F.collect_list(
+                    F.when(
+                        F.col("copy_start") < F.col("copy_end"),
+                        F.struct(F.col("copy_start").alias("start"), F.col("copy_end").alias("end")),
+                    )
+                )
+            ).alias("copies"),
         )
-        .where(F.col("words") >= min_words)
-        .drop("stretch")
+        .drop("holder", "stretch")
     )
 
 

@@ -265,6 +265,18 @@ def test_repeated_passages(spark):
     assert all(len(cleaned[i].text) < len(rows[i][1]) - 150 for i in range(1, 6))
 
 
+def random_words(draw, n, longest=6):
+    return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(1, longest))) for _ in range(n))
+
+
+def test_pieces_of_many_texts_make_no_passage(spark):
+    draw = random.Random(7)
+    pieces = [random_words(draw, 20) for _ in range(12)]
+    rows = [(i, f"{random_words(draw, 30)} {p} {random_words(draw, 30)}", "s", 0) for i, p in enumerate(pieces)]
+    documents = invented(spark, [*rows, (99, " ".join(pieces), "s", 0)])
+    assert repeats.repeated_passages(documents).count() == 0
+
+
 def shingle_set(text, size):
     words = WORD.findall(lowered(text))
     size = min(size, len(words))
