@@ -4,11 +4,12 @@ A gear rolling hash over the last characters decides at which word ends a chunk
 ends, so equal passages are cut alike wherever they stand, and an insertion only
 changes the chunks around it. From each cut on, a run of
 whole chunks with enough words gets one digest. A run is repeated if another
-document holds it too; runs that overlap or touch form a passage. The document
-with the smallest id keeps a run.
+place holds it too, in another document or in the same one; runs that overlap
+or touch form a passage. The document with the smallest id keeps a run, at its
+first place there.
 
-A NULL text counts as empty. Rows that share an id count as one document; rows
-without an id are not compared.
+A NULL text counts as empty. Each row without an id is a document of its own.
+Rows with the same id and text count once.
 """
 
 from __future__ import annotations
@@ -128,9 +129,9 @@ def runs(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
-    """The runs that stand in several documents, with the smallest id among their documents."""
-    all_runs = runs(documents.where("doc_id is not null"), min_words)
-    place = F.col("doc_id")
+    """The runs that stand at several places, with the smallest id among their documents."""
+    all_runs = runs(documents, min_words)
+    place = F.when(F.col("again"), F.bitwise_not("holder")).otherwise(F.col("holder"))
     repeated = (
         all_runs.select("digest", "doc_id", place.alias("place"))
         .groupBy("digest")

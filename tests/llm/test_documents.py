@@ -269,6 +269,21 @@ def random_words(draw, n, longest=6):
     return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(1, longest))) for _ in range(n))
 
 
+def test_passages_repeated_within_a_text_or_without_an_id(spark):
+    draw = random.Random(6)
+    inside, nameless = random_words(draw, 60, 9), random_words(draw, 60, 9)
+    twice = f"{random_words(draw, 40)} {inside} {random_words(draw, 40)} {inside} end"
+    rows = [(1, twice, "s", 0), (2, random_words(draw, 200), "s", 0)]
+    rows += [(None, f"{random_words(draw, 30)} {nameless} {i}", "s", 0) for i in range(2)]
+    rows += [(3, rows[1][1][:50], "s", 0), rows[1]]
+    documents = invented(spark, rows).select("doc_id", "text")
+    found = repeats.repeated_passages(documents)
+    assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "1", "None", "None"]
+    cleaned = {r.text for r in repeats.without_repeats(documents.where("doc_id = 1"), found).collect()}
+    (text,) = cleaned
+    assert inside in text and len(text) < len(twice) - len(inside) / 2
+
+
 def test_pieces_of_many_texts_make_no_passage(spark):
     draw = random.Random(7)
     pieces = [random_words(draw, 20) for _ in range(12)]
