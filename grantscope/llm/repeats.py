@@ -1,8 +1,9 @@
 """Passages that stand at several places, by content-defined chunking.
 
-A gear rolling hash over the last characters decides at which word ends a chunk
-ends, so equal passages are cut alike wherever they stand, and an insertion only
-changes the chunks around it. From each cut on, a run of
+A gear rolling hash over the last characters is read at every word end. The
+smallest hash among neighbouring word ends closes a chunk, so equal passages are
+cut alike wherever they stand, an insertion only changes the chunks around it,
+and no chunk has more than WORDS_BETWEEN_CUTS words. From each cut on, a run of
 whole chunks with enough words gets one digest. A run is repeated if another
 place holds it too, in another document or in the same one; runs that overlap
 or touch form a passage. The document with the smallest id keeps a run, at its
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.tables import read_table
 
-#: The hash forgets characters that lie further back.
-HASH_CHARACTERS = 16
-#: One word end in this many closes a chunk.
-WORDS_PER_CHUNK = 4
+#: The hash forgets characters that lie further back, which are four words at most.
+HASH_CHARACTERS = 8
+#: So many word ends in a row hold a cut.
+WORDS_BETWEEN_CUTS = 9
 #: Longer words count as several.
 MAX_WORD_CHARACTERS = 400
-#: Words of a run.
+#: Words of a run. In a passage of 50 words, the first 4 word ends may hash differently, the next 9
+#: hold a common cut, and so do the 9 that follow 28 words later: 4 + 9 + 28 + 9 = 50.
 MIN_PASSAGE_WORDS = 28
 
 
@@ -74,7 +76,14 @@ def _first_words(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
         older[reach:] = rolled[:-reach]
         rolled = rolled + (older << np.uint32(reach))
         reach *= 2
-    chosen = np.flatnonzero((rolled[ends - 1] >> np.uint32(16)) % WORDS_PER_CHUNK == 0) + 1
+    # The number of the word in the lower half settles ties and tells where the smallest is.
+    smallest = (rolled[ends - 1].astype(np.uint64) << np.uint64(32)) + np.arange(
+        len(ends), dtype=np.uint64
+    )
+    if len(ends) < WORDS_BETWEEN_CUTS:
+        return np.array([], np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(smallest, WORDS_BETWEEN_CUTS)
+    chosen = np.unique(windows.min(axis=1) & np.uint64(2**32 - 1)).astype(np.int64) + 1
     return chosen[chosen < len(ends)]
 
 

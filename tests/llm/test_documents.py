@@ -292,6 +292,19 @@ def test_pieces_of_many_texts_make_no_passage(spark):
     assert repeats.repeated_passages(documents).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_found():
+    draw = random.Random(8)
+    for i in range(3000):
+        longest = (1, 2, 8)[i % 3]
+        passage = random_words(draw, 50, longest)
+        digests = []
+        for blank in " \n":
+            around = [random_words(draw, draw.randint(1, 30), longest) for _ in range(2)]
+            text = blank.join([around[0], passage, around[1]])
+            digests.append(set(repeats.text_runs(text, repeats.MIN_PASSAGE_WORDS)[4].tolist()))
+        assert digests[0] & digests[1]
+
+
 def shingle_set(text, size):
     words = WORD.findall(lowered(text))
     size = min(size, len(words))
