@@ -32,8 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 
-#: Long strings of key characters that mix digits and letters may be random.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Long strings of key characters may be random, with or without digits.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 HARMLESS = re.compile(
     r"[0-9]+|[0-9+/_=-]+"  # numbers, dates and rules
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
@@ -61,6 +61,15 @@ def random_strings(text: str, count_tokens) -> list[tuple[int, int, int]]:
     ]
 
 
+def covered(span: tuple[int, int, int], base: list[tuple[int, int, int]]) -> bool:
+    """Whether the sorted spans `base` together cover the whole of `span`."""
+    at, _, end = span
+    for start, _, stop in base:
+        if start <= at:
+            at = max(at, stop)
+    return at >= end
+
+
 def described(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -89,7 +98,7 @@ def scanner(ranks: bytes, mask: bool = False):
             text = text or ""
             base = known_shapes(text)
             more = random_strings(text, lambda s: len(encoding.encode_ordinary(s)))
-            yield text, base, [x for x in more if not any(b[0] <= x[0] < b[2] for b in base)]
+            yield text, base, [x for x in more if not covered(x, base)]
 
     def report(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

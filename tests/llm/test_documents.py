@@ -171,6 +171,27 @@ def test_random_strings_are_found_and_masked(spark):
     assert [found[i].text for i in (2, 3, 4, 5)] == [r[1] for r in rows[1:]]
 
 
+def test_keys_of_letters_and_keys_behind_known_shapes_are_masked(spark):
+    # Made-up strings: random letters, an access key with its secret, and ordinary long words.
+    access = "AKIA" + "QZ7XK2PLM9TRW4VB"
+    rows = [
+        (1, "key qZxVpLwTnRkYbHdJmGsFc end", "s", 0),
+        (2, f"use {access}/wq8Zx3VpLw9Tn2RkY7bHd5Jm+cGs end", "s", 0),
+        (3, f"use {access} end", "s", 0),
+        (4, "src/main/resources/documents and Internationalization_of_documents", "s", 0),
+    ]
+    documents = invented(spark, rows)
+    found = rows_by_id(secret_scan.without_secrets(documents))
+    assert [found[i].text for i in (1, 2, 3)] == ["key [secret] end", "use [secret] end", "use [secret] end"]
+    assert found[4].text == rows[3][1]
+
+
+def test_spans_cover_a_string_together():
+    assert secret_scan.covered((2, 3, 9), [(0, 0, 5), (5, 1, 9)])
+    assert not secret_scan.covered((2, 3, 9), [(0, 0, 5), (6, 1, 9)])
+    assert not secret_scan.covered((2, 3, 9), [(2, 1, 8)])
+
+
 def test_encoding_by_halves_equals_whole_encoding(texts):
     ranks = byte_pairs.load_ranks(byte_pairs.default_vocabulary())
     encoding, lengths = byte_pairs.tokenizer(ranks)
