@@ -46,6 +46,22 @@ def resolve_registry_names(names: DataFrame, dims: Dimensions) -> DataFrame:
     ).select("countryname", F.col("_alias_code").alias("alpha_3"))
 
 
+def resolve_names_by_release(names: DataFrame, releases: DataFrame) -> DataFrame:
+    """(release, countryname, alpha_3) for every release and name; NULL where no alias matches.
+
+    `releases` holds (release, alpha_3, alias_text). Letter case is ignored, and
+    the alphabetically first code wins.
+    """
+    codes = releases.groupBy("release", alias_key(F.col("alias_text")).alias("_alias")).agg(
+        F.min("alpha_3").alias("alpha_3")
+    )
+    every = names.crossJoin(F.broadcast(releases.select("release").distinct()))
+    every = every.withColumn("_alias", alias_key(F.col("countryname")))
+    return every.join(codes, ["release", "_alias"], "left").select(
+        "release", "countryname", "alpha_3"
+    )
+
+
 def unresolved_registry_names(names: DataFrame, dims: Dimensions) -> DataFrame:
     """Names that match no registry code or name, even ignoring case."""
     return names.join(

@@ -9,7 +9,7 @@ from grantscope.functions import alias_key
 from grantscope.operators import fuzzy, graph, resolve
 from grantscope.plans.enrichment import enriched_rows
 from grantscope.plans.sql import ALIASES_CTE, with_enriched
-from grantscope.sources.tables import DEFAULT_PROFILE, load_dimensions, read_projects
+from grantscope.sources.tables import DEFAULT_PROFILE, load_dimensions, read_projects, read_table
 
 
 def country_name_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,12 @@ def resolve_iso_names(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.resolve_registry_names(names, load_dimensions(spark, folder))
 
 
+def resolve_names_library_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of each distinct kept name in every release of the country lookup library."""
+    names = resolve.kept_names(read_projects(spark, folder))
+    return resolve.resolve_names_by_release(names, read_table(spark, folder, "iso_registry_releases"))
+
+
 def unresolved_iso_names(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct kept names that the registry cannot resolve, before overrides."""
     names = resolve.kept_names(read_projects(spark, folder))
@@ -166,6 +172,12 @@ COUNTRY_NAME_MAP_SQL = f"WITH {_NAME_MAP_CTES}\nSELECT * FROM name_map"
 RESOLVE_ISO_NAMES_SQL = f"""WITH {_KEPT_NAMES},{ALIASES_CTE}
 SELECT countryname, alias_code AS alpha_3 FROM names JOIN al ON lower(countryname) = alias"""
 
+RESOLVE_NAMES_LIBRARY_PARITY_SQL = f"""WITH {_KEPT_NAMES}
+SELECT r.release, n.countryname, (
+  SELECT min(a.alpha_3) FROM iso_registry_releases a
+  WHERE a.release = r.release AND lower(a.alias_text) = lower(n.countryname)) AS alpha_3
+FROM names n, (SELECT DISTINCT release FROM iso_registry_releases) r"""
+
 UNRESOLVED_ISO_NAMES_SQL = f"""WITH {_KEPT_NAMES},{ALIASES_CTE}
 SELECT countryname FROM names WHERE lower(countryname) NOT IN (SELECT alias FROM al)"""
 

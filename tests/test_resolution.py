@@ -10,6 +10,7 @@ from tests.compare import assert_same
 CASES = [
     (r.country_name_map, r.COUNTRY_NAME_MAP_SQL),
     (r.resolve_iso_names, r.RESOLVE_ISO_NAMES_SQL),
+    (r.resolve_names_library_parity, r.RESOLVE_NAMES_LIBRARY_PARITY_SQL),
     (r.unresolved_iso_names, r.UNRESOLVED_ISO_NAMES_SQL),
     (r.lookup_iso_record, r.LOOKUP_ISO_RECORD_SQL),
     (r.alias_code_conflicts, r.ALIAS_CODE_CONFLICTS_SQL),
