@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm import byte_pairs, host_quality, mixing, near_duplicates, secret_scan
 from grantscope.llm.tables import read_table
-from grantscope.operators.lineage import checkpointed
+from grantscope.plans.jobs import fresh_target
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a table folder, each computed once."""
+    """All stages over the documents of a table folder.
+
+    Each stage is written as Parquet, in a fresh folder under the session's output
+    root, and read back for the next one.
+    """
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, folder))
+    target = fresh_target(spark, "corpus")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        written = f"{target}/{number}-{name.replace(' ', '-')}"
+        stage(spark, docs, folder).write.parquet(written)
+        docs = spark.read.parquet(written)
     return docs

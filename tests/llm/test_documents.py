@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from grantscope.llm import (
     byte_pairs,
     host_quality,
@@ -95,6 +96,20 @@ def test_stages_accept_odd_rows(odd_documents):
     assert sorted(r.doc_id for r in stays.collect() if r.doc_id is not None) == list(range(8))
 
 
+def test_each_stage_can_be_read_afterwards(spark, small, monkeypatch):
+    received = []
+
+    def first_rows(spark, docs, folder):
+        received.append(docs.inputFiles())
+        return docs.where("doc_id < 50")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first rows", first_rows), ("again", first_rows)])
+    result = corpus_pipeline.run(spark, small)
+    assert "/1-first-rows/" in received[1][0] and "/2-again/" in result.inputFiles()[0]
+    first = spark.read.parquet(os.path.dirname(received[1][0]))
+    assert first.count() == result.count() > 0
+
+
 def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
