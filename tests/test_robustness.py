@@ -51,7 +51,7 @@ def test_csv_keeps_blanks(spark, odd, scratch):
 
 def test_changed_metadata_is_noticed(spark, small, scratch):
     folder = f"{scratch}/changing"
-    shutil.copytree(small, folder)
+    shutil.copytree(small, folder, copy_function=shutil.copyfile)
     jobs.validate_dimensions(load_dimensions(spark, folder))
     metadata = spark.read.parquet(f"{small}/country_metadata.parquet")
     twice = metadata.union(metadata.limit(1)).toPandas()
