@@ -20,8 +20,7 @@ source reads as empty. All arithmetic is done in whole numbers.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,40 +31,44 @@ from pyspark.sql import functions as F
 from grantscope.llm.tables import read_table
 from grantscope.operators.lineage import checkpointed, sized_for_broadcast
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: UTF-8 bytes of terms, A-Z lower-cased; all ASCII characters but letters become blanks.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 LEAST_DOCUMENTS = 3
 SCALE = 10**9
 TOP_TERMS = 200
 #: Terms of a slice and sources of a block that one task compares.
 SLICE_TERMS = 50_000
 BLOCK_SOURCES = 16
-#: Counts that a task holds before it passes them on.
-HELD_COUNTS = 400_000
+#: Terms, over all sources, whose counts a task holds before it passes them on.
+HELD_TERMS = 1_000_000
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Occurrences and documents per language, source and term, added up within a task as far as they fit."""
-    held: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-
-    def passed_on() -> pd.DataFrame:
-        rows = [(*key, *value) for key, value in held.items()]
+    held: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+    size = 0
+
+    def passed_on() -> Iterator[pd.DataFrame]:
+        for (lang, source), (n, documents) in held.items():
+            if n:
+                counts = {"term": [t.decode() for t in n], "n": list(n.values())}
+                yield pd.DataFrame(
+                    {"lang": lang, "source": source, **counts, "documents": [documents[t] for t in n]}
+                )
         held.clear()
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "documents"])
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
-            seen: dict[str, int] = defaultdict(int)
-            for match in TERM.finditer(text.translate(CAPITALS)):
-                seen[match[0]] += 1
-            for term, n in seen.items():
-                counts = held[lang, source, term]
-                counts[0] += n
-                counts[1] += 1
-            if len(held) >= HELD_COUNTS:
-                yield passed_on()
-    if held:
-        yield passed_on()
+            found = text.encode().translate(LETTERS).split()
+            n, documents = held[lang, source]
+            size -= len(n)
+            n.update(found)
+            documents.update(set(found))
+            size += len(n)
+            if size >= HELD_TERMS:
+                yield from passed_on()
+                size = 0
+    yield from passed_on()
 
 
 def kept_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
