@@ -32,8 +32,14 @@ from grantscope.plans import (
     resolution,
 )
 from grantscope.session import build_session
-from grantscope.sources.exports import read_wide_export
-from grantscope.sources.tables import DEFAULT_PROFILE, PROFILES, load_dimensions, read_projects
+from grantscope.sources.exports import read_country_metadata, read_wide_export
+from grantscope.sources.tables import (
+    DEFAULT_PROFILE,
+    PROFILES,
+    Dimensions,
+    load_dimensions,
+    read_projects,
+)
 
 
 # Modules whose public `(spark, folder)` functions can be run by name.
@@ -68,6 +74,9 @@ def main(argv: list[str] | None = None) -> int:
     enrich.add_argument("--tables", required=True, help="folder with the dimension tables")
     enrich.add_argument("--exports", help="folder of raw export files; default: the projects table")
     enrich.add_argument("--exports-format", default="csv")
+    enrich.add_argument("--line-breaks", action="store_true", help="texts in CSV exports may hold line breaks")
+    enrich.add_argument("--metadata", help="country metadata file; default: the country_metadata table")
+    enrich.add_argument("--metadata-format", default="csv")
     enrich.add_argument("--target", required=True)
     enrich.add_argument("--format", default="parquet")
     enrich.add_argument("--table-name")
@@ -90,13 +99,17 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"grantscope-{args.command}")
     if args.command == "enrich":
         records = (
-            read_wide_export(spark, args.exports, args.exports_format)
+            read_wide_export(spark, args.exports, args.exports_format, multi_line=args.line_breaks)
             if args.exports
             else read_projects(spark, args.tables)
         )
+        dims = load_dimensions(spark, args.tables)
+        if args.metadata:
+            metadata = read_country_metadata(spark, args.metadata, args.metadata_format)
+            dims = Dimensions.from_frames(metadata, dims.registry, dims.overrides)
         jobs.run_batch_job(
             records,
-            load_dimensions(spark, args.tables),
+            dims,
             args.target,
             file_format=args.format,
             table_name=args.table_name,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import resolve
 from grantscope.operators.enrich import enrich, enriched_columns, keep_records
 from grantscope.sources import sinks
+from grantscope.sources.exports import read_country_metadata, read_wide_export
 from grantscope.sources.schemas import ENRICHED_DDL
 from grantscope.sources.tables import DEFAULT_PROFILE, Dimensions, load_dimensions, read_projects
 
@@ -80,6 +81,31 @@ def run_batch_job(
     )
 
 
+def publish_from_files(
+    spark: SparkSession,
+    exports: str,
+    metadata: str,
+    dims: Dimensions,
+    target: str,
+    exports_format: str = "csv",
+    metadata_format: str = "csv",
+    file_format: str = "parquet",
+    table_name: str = "finalData",
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Enrich landed project files and publish them as a catalog table, which is returned.
+
+    `exports` holds wide project files, in CSV with a preamble of three records each and possibly
+    line breaks in quoted texts. `metadata` is the country metadata file; it takes the place of
+    the metadata in `dims`. Nothing is written when a metadata code repeats.
+    """
+    records = read_wide_export(spark, exports, exports_format, multi_line=True)
+    countries = read_country_metadata(spark, metadata, metadata_format)
+    dims = Dimensions.from_frames(countries, dims.registry, dims.overrides)
+    run_batch_job(records, dims, target, file_format, table_name, mode)
+    return spark.table(table_name)
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job output: the checkpoint folder, else the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from grantscope.sources.quoted import read_quoted_records
 from grantscope.sources.schemas import narrow_schema, wide_schema
 
 PREAMBLE_RECORDS = 3
@@ -75,16 +76,23 @@ def read_wide_export(
     CSV binds fields by position; missing fields become NULL and extra ones
     are cut, and the row is kept. The preamble defaults to 3 records for CSV
     and 0 for formats that carry no preamble, such as Parquet.
-    `multi_line=True` allows quoted line breaks but makes files unsplittable.
+    `multi_line=True` allows line breaks in quoted texts of CSV files, which are still read
+    in splits (see `sources.quoted`); quotes within texts are then doubled, and empty texts NULL.
     `path_glob` keeps only files whose names match, such as `export_*.csv`.
     Records carry `record_no` when a preamble is removed or `numbered` is set;
-    numbering costs a second, light pass, so it is skipped otherwise.
+    numbering costs a second, light pass, so it is skipped otherwise. Records with line breaks
+    are not numbered.
     """
+    if multi_line and file_format == "csv":
+        if numbered:
+            raise ValueError("records with quoted line breaks cannot be numbered")
+        skipped = PREAMBLE_RECORDS if preamble is None else preamble
+        return read_quoted_records(spark, path, wide_schema(), skipped, path_glob)
     reader = spark.read.schema(wide_schema()).format(file_format)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if file_format == "csv":
-        reader = reader.options(header=False, mode="PERMISSIVE", multiLine=multi_line)
+        reader = reader.options(header=False, mode="PERMISSIVE")
     df = reader.load(path)
     n = preamble if preamble is not None else (PREAMBLE_RECORDS if file_format == "csv" else 0)
     if n:
@@ -139,7 +147,7 @@ def read_country_metadata(
     """
     reader = spark.read.format(file_format)
     if file_format == "csv":
-        reader = reader.options(header=True, multiLine=True, inferSchema=infer_types)
+        reader = reader.options(header=True, multiLine=True, escape='"', inferSchema=infer_types)
     df = reader.load(path)
     cols = [F.col(f"`{src}`").alias(dst) for src, dst in METADATA_HEADER.items() if src in df.columns]
     kept = [F.col(c) for c in df.columns if c in METADATA_HEADER.values()]

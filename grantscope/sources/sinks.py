@@ -47,13 +47,26 @@ def _swap_in(spark: SparkSession, written: str, target: str) -> None:
         raise OSError(f"cannot move {written} to {target}")
 
 
-def _register(spark: SparkSession, table: str, target: str, file_format: str) -> None:
-    """Let catalog table `table` read the files at `target`, with their partitions."""
+def _register(
+    df: DataFrame, table: str, target: str, file_format: str, partition_by: list[str] | None
+) -> None:
+    """Let catalog table `table` read the files at `target`, with the columns of `df`.
+
+    A table of that name is replaced if its files belong to someone else (an external table), so no file is
+    removed. One whose files belong to the catalog is left alone and reported.
+    """
+    spark = df.sparkSession
     if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-    else:
-        options = {"header": "true"} if file_format == "csv" else {}
-        spark.catalog.createTable(table, path=target, source=file_format, **options)
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; drop it or choose another name")
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    options = "OPTIONS (header 'true')" if file_format == "csv" else ""
+    location = target.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {file_format} {options} {parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
 
 
 def write_files(
@@ -71,12 +84,15 @@ def write_files(
     and moved into place when it is complete, so a run that fails leaves the old
     table as it was. The old table stays beside the new one, in a folder whose
     name ends in `-replaced-` and a number, for the owner to remove. Text formats
-    carry a header line.
+    carry a header line. A catalog table `table_name` reads the new files from then on, wherever
+    it read before; under the default mode it must not exist yet.
     """
     spark = df.sparkSession
     state = target_state(spark, target)
     if mode in ("error", "errorifexists") and state in ("complete", "partial"):
         raise FileExistsError(f"target exists ({state}): {target}")
+    if table_name and mode in ("error", "errorifexists") and spark.catalog.tableExists(table_name):
+        raise ValueError(f"table exists: {table_name}")
     swaps = mode == "overwrite" and state in ("complete", "partial")
     writer = df.write.format(file_format).mode("errorifexists" if swaps else mode)
     if file_format == "csv":
@@ -90,11 +106,7 @@ def write_files(
         written = f"{target.rstrip('/')}-incoming-{uuid4().hex}"
         writer.save(written)
         _swap_in(spark, written, target)
-        if table_name:
-            _register(spark, table_name, target, file_format)
-            if partition_by:
-                spark.catalog.recoverPartitions(table_name)
-    elif table_name:
-        writer.option("path", target).saveAsTable(table_name)
     else:
         writer.save(target)
+    if table_name:
+        _register(df, table_name, target, file_format, partition_by)
