@@ -28,6 +28,7 @@ from grantscope.plans import (
     intake,
     jobs,
     learned,
+    portfolio,
     reports,
     resolution,
 )
@@ -53,6 +54,7 @@ JOB_MODULES = (
     intake,
     approx,
     learned,
+    portfolio,
 )
 
 

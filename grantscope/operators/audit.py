@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions import parse_amount
+from grantscope.functions import parse_amount, parse_export_date
 from grantscope.operators.enrich import PREAMBLE_RECORDS, attach_country_code, enrich
 from grantscope.sources.schemas import AMOUNT_FIELDS, VERSION_FIELDS, WIDE_FIELDS
 from grantscope.sources.tables import DEFAULT_PROFILE, Dimensions
@@ -190,3 +190,53 @@ def pid_versions(kept: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
+
+
+#: Longest text that is compared as it is when counting distinct values; of longer ones the SHA-256.
+PLAIN_VALUE_LENGTH = 64
+
+
+def field_types(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Per text field: how many values are filled and distinct, and which type fits them all.
+
+    Each value is passed on once, by its field, and equal values are added up before they are
+    shuffled; long texts travel as digests. Types are then judged once per distinct value.
+    A whole number counts only in its plain shortest form, so reading a field as `bigint` and
+    writing it back changes no text.
+    """
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in fields])))
+    value = F.col("value")
+    short = F.length(value) <= PLAIN_VALUE_LENGTH
+    values = (
+        pairs.select(
+            "field",
+            F.when(short, F.concat(F.lit("="), value)).otherwise(F.sha2(value, 256)).alias("key"),
+            F.coalesce(value != "", F.lit(False)).alias("filled"),
+            F.coalesce(value.try_cast("bigint").cast("string") == value, F.lit(False)).alias("whole"),
+            parse_export_date(value).isNotNull().alias("dated"),
+        )
+        .groupBy("field", "key", "filled", "whole", "dated")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def rows(condition: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(condition), F.col("n"))), F.lit(0)).cast("long")
+
+    counted = values.groupBy("field").agg(
+        F.sum("n").alias("records"),
+        rows("filled").alias("filled"),
+        F.count_if("filled").alias("distinct_values"),
+        rows("whole").alias("whole_numbers"),
+        rows("dated").alias("dates"),
+    )
+    named = df.sparkSession.createDataFrame([(c,) for c in fields], "field string")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counted.columns[1:]]
+    all_of = lambda c: (F.col("filled") > 0) & (F.col(c) == F.col("filled"))
+    return (
+        named.join(counted, "field", "left")
+        .select("field", *counts)
+        .withColumn(
+            "inferred_type",
+            F.when(all_of("whole_numbers"), "bigint").when(all_of("dates"), "date").otherwise("string"),
+        )
+    )

@@ -7,11 +7,12 @@ lists it joins against are bounded dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions import alias_key
+from grantscope.functions import alias_key, utc_date
 from grantscope.operators.enrich import attach_country_code, keep_records
+from grantscope.operators.lineage import sized_for_broadcast
 from grantscope.sources.tables import PROFILES, Dimensions
 
 
@@ -173,3 +174,32 @@ def group_overrides_on_economies(dims: Dimensions) -> DataFrame:
         .agg(F.max("economy_source").alias("economy_source"))
         .select("profile", "countryname", "country_code", "economy_source")
     )
+
+
+def codes_by_release(enriched: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add `release` and `code_then`: the code of each record under the registry of its export year.
+
+    `enriched` holds exported_at, country_code and code_source. The release in force in a year is the last
+    one up to it: years and releases are put on one line, along which the latest release is carried
+    on. Overrides do not depend on releases.
+    """
+    known = releases.select(F.split_part("release", F.lit("."), F.lit(1)).cast("int").alias("_year"), "release")
+    years = enriched.select(F.year(utc_date("exported_at")).alias("_year")).distinct()
+    line = known.distinct().unionByName(years.where("_year IS NOT NULL"), allowMissingColumns=True)
+    in_force = (
+        line.select("_year", F.max("release").over(Window.partitionBy(F.lit(0)).orderBy("_year")).alias("release"))
+        .distinct()
+    )
+    aliases = releases.groupBy(
+        F.col("release").alias("_release"), alias_key("alias_text").alias("_alias")
+    ).agg(F.min("alpha_3").alias("_release_code"))
+    dated = enriched.withColumn("_year", F.year(utc_date("exported_at"))).join(
+        sized_for_broadcast(in_force), "_year", "left"
+    )
+    same = (F.col("release") == F.col("_release")) & (alias_key("countryname") == F.col("_alias"))
+    override = F.when(F.col("code_source") == "override", F.col("country_code"))
+    return dated.join(sized_for_broadcast(aliases), same, "left").select(
+        *[enriched[c] for c in enriched.columns],
+        "release",
+        F.coalesce(override, "_release_code").alias("code_then"),
+    )

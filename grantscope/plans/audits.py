@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators import audit
-from grantscope.operators.enrich import PREAMBLE_RECORDS, keep_records
+from grantscope.operators.enrich import PREAMBLE_RECORDS, keep_records, skip_preamble
 from grantscope.plans.enrichment import enriched_rows
 from grantscope.plans.sql import (
     ALIASES_CTE,
     AMOUNTS,
     overrides_cte,
     sql_amount,
+    sql_date,
     with_enriched,
 )
-from grantscope.sources.tables import load_dimensions, read_projects
+from grantscope.sources.schemas import METADATA_DDL, REGISTRY_DDL, WIDE_FIELDS
+from grantscope.sources.tables import load_dimensions, read_projects, read_table
 
 
 def audit_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,3 +262,37 @@ UNRESOLVED_GRANTS_BY_FILE_SQL = with_enriched(
   CAST(sum(grantamt) AS BIGINT) AS total_grant
 FROM enriched_all WHERE country_code IS NULL GROUP BY file_id"""
 )
+
+
+def infer_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each text field of exports, country metadata and registry is, and which type fits it."""
+    tables = {
+        "projects": skip_preamble(read_projects(spark, folder)).select(*WIDE_FIELDS),
+        "country_metadata": read_table(spark, folder, "country_metadata"),
+        "iso_registry": read_table(spark, folder, "iso_registry"),
+    }
+    found = [
+        audit.field_types(df, df.columns).select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _field_type_sql(table: str, field: str, where: str = "") -> str:
+    filled = f"count(nullif({field}, ''))"
+    whole = f"count(*) FILTER ({field} <> '' AND CAST(TRY_CAST({field} AS BIGINT) AS VARCHAR) = {field})"
+    dates = f"count({sql_date(field)})"
+    return f"""SELECT '{table}' AS table_name, '{field}' AS field, count(*) AS records, {filled} AS filled,
+  count(DISTINCT nullif({field}, '')) AS distinct_values, {whole} AS whole_numbers, {dates} AS dates,
+  CASE WHEN {filled} = 0 THEN 'string' WHEN {whole} = {filled} THEN 'bigint'
+    WHEN {dates} = {filled} THEN 'date' ELSE 'string' END AS inferred_type FROM {table} {where}"""
+
+
+INFER_FIELD_TYPES_SQL = "\nUNION ALL ".join(
+    [_field_type_sql("projects", f, "WHERE record_no > 3") for f in WIDE_FIELDS]
+    + [
+        _field_type_sql(table, field.split()[0])
+        for table, ddl in (("country_metadata", METADATA_DDL), ("iso_registry", REGISTRY_DDL))
+        for field in ddl.split(", ")
+    ]
+)

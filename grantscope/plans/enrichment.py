@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.operators.enrich import enriched_columns, enriched_narrow, enriched_wide
-from grantscope.plans.sql import ENRICHED_COLUMNS, narrow_ctes, with_enriched
-from grantscope.sources.schemas import LOCATION_FIELDS
+from grantscope.operators.enrich import (
+    enrich,
+    enriched_columns,
+    enriched_narrow,
+    enriched_wide,
+    keep_records,
+)
+from grantscope.plans.sql import ENRICHED_COLUMNS, narrow_ctes, sql_amount, with_enriched
+from grantscope.sources.schemas import AMOUNT_FIELDS, LOCATION_FIELDS
 from grantscope.sources.tables import (
     DEFAULT_PROFILE,
     load_dimensions,
@@ -43,6 +49,12 @@ def enrich_projects_narrow(
     return enriched_columns(enriched_narrow(read_projects_narrow(spark, folder), dims, profile))
 
 
+def enrich_projects_decimal_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table with money as decimal(20,2), for exports that write separators and fractions."""
+    kept = keep_records(read_projects(spark, folder))
+    return enriched_columns(enrich(kept, load_dimensions(spark, folder), decimal_amounts=True))
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first `n` enriched rows by landed file and record position.
 
@@ -117,4 +129,12 @@ PREVIEW_ROWS_SQL = with_enriched(
     "ORDER BY file_id, record_no LIMIT 20"
 )
 
+ENRICH_PROJECTS_DECIMAL_AMOUNTS_SQL = ENRICH_PROJECTS_SQL
+for _amount in (f"k.{c}" for c in AMOUNT_FIELDS):
+    ENRICH_PROJECTS_DECIMAL_AMOUNTS_SQL = ENRICH_PROJECTS_DECIMAL_AMOUNTS_SQL.replace(
+        sql_amount(_amount),
+        f"CASE WHEN regexp_full_match({_amount}, '-?([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)(\\.[0-9]+)?') "
+        f"THEN TRY_CAST(replace({_amount}, ',', '') AS DECIMAL(20,2)) END",
+    )
+
 DEDUPE_EXACT_ROWS_SQL = with_enriched(f"SELECT DISTINCT {ENRICHED_COLUMNS} FROM enriched_all")

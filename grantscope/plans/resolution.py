@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from grantscope.functions import alias_key
 from grantscope.operators import fuzzy, graph, resolve
+from grantscope.operators.history import with_export_time
 from grantscope.plans.enrichment import enriched_rows
+from grantscope.plans.history import bounded_manifest
 from grantscope.plans.sql import ALIASES_CTE, with_enriched
 from grantscope.sources.tables import DEFAULT_PROFILE, load_dimensions, read_projects, read_table
 
@@ -230,3 +232,33 @@ SELECT o.profile, o.countryname, o.country_code, o.kind, coalesce(p.records, 0)
 FROM o LEFT JOIN al a ON lower(o.countryname) = a.alias
 LEFT JOIN per_name p ON o.countryname = p.name"""
 )
+
+
+def codes_as_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's code under the registry release in force at its export, beside today's code."""
+    rows = with_export_time(enriched_rows(spark, folder), bounded_manifest(spark, folder)).select(
+        "pid", "file_id", "record_no", "exported_at", "countryname", "country_code", "code_source", "grantamt"
+    )
+    coded = resolve.codes_by_release(rows, read_table(spark, folder, "iso_registry_releases"))
+    return coded.select(
+        "pid",
+        "file_id",
+        "record_no",
+        "exported_at",
+        "countryname",
+        "release",
+        "code_then",
+        F.col("country_code").alias("code_now"),
+        "grantamt",
+    )
+
+
+CODES_AS_EXPORTED_SQL = with_enriched(
+    """, dated AS (SELECT e.*, f.exported_at, (SELECT max(release) FROM iso_registry_releases r
+    WHERE CAST(split_part(r.release, '.', 1) AS INTEGER) <= year(timezone('UTC', f.exported_at))) AS release
+  FROM enriched_all e LEFT JOIN export_files f USING (file_id)),
+names AS (SELECT release, lower(alias_text) AS alias, min(alpha_3) AS code FROM iso_registry_releases GROUP BY ALL)
+SELECT pid, file_id, record_no, timezone('UTC', exported_at) AS exported_at, countryname, d.release,
+  CASE WHEN code_source = 'override' THEN country_code ELSE n.code END AS code_then, country_code AS code_now, grantamt
+FROM dated d LEFT JOIN names n ON n.release = d.release AND n.alias = lower(countryname)"""
+)
