@@ -7,7 +7,7 @@ sides until it ends at places where the split pattern always breaks, whatever
 stands around them; all tokens outside are then those of the whole text.
 Decoding joins the bytes of the tokens.
 
-A NULL text counts as empty and has no tokens.
+A NULL text counts as empty and has no tokens. Repeated rows are encoded each.
 """
 
 from __future__ import annotations
@@ -36,7 +36,11 @@ BREAK = regex.compile(
     r"(?<=\p{L})(?=[\p{N}\p{P}])|(?<=\p{N})(?=[\p{L}\p{P}])"
     r"|(?<=\P{White_Space})(?=\p{White_Space})"
 )
-PART_CHARACTERS = 1 << 16
+#: Runs of blanks too long for the split pattern, which gives up on them at about a million.
+LONG_BLANKS = regex.compile(r"\p{White_Space}{50000,}")
+PART_CHARACTERS = 1 << 10
+#: Tokens that are decoded at once.
+PART_TOKENS = 1 << 10
 WINDOW_CHARACTERS = 32
 #: Texts whose tokens a worker holds at the same time.
 ROWS_AT_ONCE = 200
@@ -104,6 +108,29 @@ def encode_by_halves(
     return reduced(0, len(text))
 
 
+def encode_text(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray) -> np.ndarray:
+    """The token ids of a whole text.
+
+    The split pattern takes a run of blanks as one match but for its last blank, which may belong to a
+    word that follows. Long runs are encoded that way on their own, once, and the texts between by halves.
+    """
+    found, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        found.append(encode_by_halves(text[start : run.start()], encoding.encode_to_numpy, lengths))
+        found.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    return np.concatenate([*found, encode_by_halves(text[start:], encoding.encode_to_numpy, lengths)])
+
+
+def decode_by_halves(ids: np.ndarray, encoding: tiktoken.Encoding) -> bytes:
+    """The bytes of the tokens, joined up the tree."""
+    if len(ids) <= PART_TOKENS:
+        return encoding.decode_bytes(ids.tolist())
+    middle = len(ids) // 2
+    return decode_by_halves(ids[:middle], encoding) + decode_by_halves(ids[middle:], encoding)
+
+
 def default_vocabulary() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -122,11 +149,8 @@ def encoded_rows(documents: DataFrame, vocabulary: str | None = None) -> DataFra
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                ids = [
-                    encode_by_halves(text or "", encoding.encode_to_numpy, lengths)
-                    for text in part["text"].to_pylist()
-                ]
-                decoded = [encoding.decode_bytes(x.tolist()) for x in ids]
+                ids = [encode_text(text or "", encoding, lengths) for text in part["text"].to_pylist()]
+                decoded = [decode_by_halves(x, encoding) for x in ids]
                 found = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *found],

@@ -30,8 +30,20 @@ from grantscope.llm.tables import read_table
 HASH_CHARACTERS = 8
 #: So many word ends in a row hold a cut.
 WORDS_BETWEEN_CUTS = 9
-#: Longer words count as several.
+#: Longer words count as several, about one for every `LETTERS_BETWEEN_ENDS` characters.
 MAX_WORD_CHARACTERS = 400
+LETTERS_BETWEEN_ENDS = 4
+#: Code points of scripts written without blanks, where each character counts as a word:
+#: Thai and Lao, Burmese, Khmer, kana, Chinese characters and their further blocks.
+UNSPACED = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
 #: Words of a run. In a passage of 50 words, the first 4 word ends may hash differently, the next 9
 #: hold a common cut, and so do the 9 that follow 28 words later: 4 + 9 + 28 + 9 = 50.
 MIN_PASSAGE_WORDS = 28
@@ -47,15 +59,29 @@ def code_points(text: str) -> np.ndarray:
 
 
 def word_places(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words between ASCII blanks."""
+    """Starts and ends of the words between ASCII blanks.
+
+    Text without blanks is parted after characters that are chosen by themselves or by the few before
+    them, so a passage has the same words wherever it stands.
+    """
     letter = np.zeros(len(points) + 2, np.int8)
     letter[1:-1] = (points != 32) & ((points < 9) | (points > 13))
     change = np.diff(letter)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    if (ends - starts > MAX_WORD_CHARACTERS).any():
-        pairs = zip(starts, ends, strict=True)
-        starts = np.concatenate([np.arange(a, b, MAX_WORD_CHARACTERS) for a, b in pairs])
-        ends = np.minimum(starts + MAX_WORD_CHARACTERS, ends[np.searchsorted(ends, starts, "right")])
+    ending = np.zeros(len(points), bool)
+    for low, high in UNSPACED if points.max(initial=0) >= UNSPACED[0][0] else ():
+        ending |= (points >= low) & (points <= high)
+    long = ends - starts > MAX_WORD_CHARACTERS
+    if long.any():
+        inside = np.zeros(len(points) + 1, np.int8)
+        inside[starts[long]], inside[ends[long]] = 1, -1
+        # The top bits of the hash depend on the most characters.
+        chosen = (_rolled(points) >> np.uint32(24)) % LETTERS_BETWEEN_ENDS == 0
+        ending |= (np.cumsum(inside[:-1]) > 0) & chosen
+    if ending.any():
+        # Both neighbours belong to a word.
+        more = np.flatnonzero(ending[:-1] & (letter[1:-2] == 1) & (letter[2:-1] == 1)) + 1
+        starts, ends = np.sort(np.append(starts, more)), np.sort(np.append(ends, more))
     return starts, ends
 
 
@@ -66,8 +92,8 @@ def cuts(text: str) -> np.ndarray:
     return np.append(starts[_first_words(points, ends)], len(points))
 
 
-def _first_words(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Numbers of the words that follow a cut."""
+def _rolled(points: np.ndarray) -> np.ndarray:
+    """Gear hash of the last characters at each place."""
     rolled = _gear()[points % 4096]
     reach = 1
     while reach < HASH_CHARACTERS:
@@ -76,6 +102,12 @@ def _first_words(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
         older[reach:] = rolled[:-reach]
         rolled = rolled + (older << np.uint32(reach))
         reach *= 2
+    return rolled
+
+
+def _first_words(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers of the words that follow a cut."""
+    rolled = _rolled(points)
     # The number of the word in the lower half settles ties and tells where the smallest is.
     smallest = (rolled[ends - 1].astype(np.uint64) << np.uint64(32)) + np.arange(
         len(ends), dtype=np.uint64

@@ -219,10 +219,23 @@ def test_encoding_by_halves_equals_whole_encoding(texts):
             assert ids.tolist() == encoding.encode_ordinary(text)
 
 
-def test_encoded_documents_decode_to_their_texts(spark, odd, texts):
+def test_encoded_documents_equal_whole_encoding(spark, odd, texts):
+    encoding, _ = byte_pairs.tokenizer(byte_pairs.load_ranks(byte_pairs.default_vocabulary()))
     for doc_id, row in rows_by_id(byte_pairs.document_tokens(spark, odd)).items():
-        text = (texts[doc_id] or "").encode()
-        assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
+        text = texts[doc_id] or ""
+        ids = encoding.encode_ordinary(text)
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_long_runs_of_blanks():
+    encoding, lengths = byte_pairs.tokenizer(byte_pairs.load_ranks(byte_pairs.default_vocabulary()))
+    for text in ("a" + " " * 60_000 + "b", " " * 60_000, "x \n" + "\n" * 70_000 + "\u2003.", " " * 50_000 + "\n"):
+        assert byte_pairs.encode_text(text, encoding, lengths).tolist() == encoding.encode_ordinary(text)
+    text = "a" + " " * 2_000_000 + "b"
+    ids = byte_pairs.encode_text(text, encoding, lengths)
+    assert byte_pairs.decode_by_halves(ids, encoding) == text.encode()
 
 
 def test_mixture_meets_targets(spark, medium):
@@ -320,6 +333,21 @@ def test_passages_repeated_within_a_text_or_without_an_id(spark):
     assert inside in text and len(text) < len(twice) - len(inside) / 2
 
 
+@pytest.mark.parametrize("letters, size", [("abcdefghij", 5_000), ("天地玄黄宇宙洪荒日月盈昃", 60), ("กขคงจฉชซ", 60)])
+def test_passages_without_blanks(spark, letters, size):
+    draw = random.Random(9)
+    passage = "".join(draw.choices(letters, k=size))
+    around = ["".join(draw.choices(letters, k=n)) for n in (37, 1_203, 4_001, 650)]
+    rows = [(1, around[0] + passage + around[1]), (2, around[2] + passage), (3, "".join(draw.choices(letters, k=6_000)))]
+    rows += [(4, around[3]), (5, around[3])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.repeated_passages(documents)
+    assert {r.doc_id for r in found.collect()} == {1, 2, 4, 5}
+    cleaned = rows_by_id(repeats.without_repeats(documents, found))
+    assert len(cleaned[1].text) == len(rows[0][1]) and cleaned[3].text == rows[2][1]
+    assert len(cleaned[2].text) < len(rows[1][1]) - size / 4
+
+
 def test_pieces_of_many_texts_make_no_passage(spark):
     draw = random.Random(7)
     pieces = [random_words(draw, 20) for _ in range(12)]
