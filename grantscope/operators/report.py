@@ -19,12 +19,13 @@ def grants_by_income_group(enriched: DataFrame, *keys: str) -> DataFrame:
 
     `keys` optionally name outer grouping columns (such as a profile or a year);
     shares are then taken within each combination of them. Output is sorted by
-    the keys, then total ascending with NULL first, then income group.
+    the keys, then total ascending with NULL first, then income group. A total beyond 64 bits,
+    which only junk amounts reach, is NULL.
     """
     totals = (
         enriched.where(F.col("income_group").isNotNull())
         .groupBy(*keys, "income_group")
-        .agg(F.sum("grantamt").alias("total_grant"))
+        .agg(F.sum(F.col("grantamt").cast("decimal(38,0)")).try_cast("bigint").alias("total_grant"))
     )
     return with_share(totals, "total_grant", "share_pct", *keys).orderBy(
         *keys, F.col("total_grant").asc_nulls_first(), "income_group"

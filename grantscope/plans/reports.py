@@ -11,7 +11,9 @@ from grantscope.functions import parse_amount
 from grantscope.operators import report
 from grantscope.operators.enrich import enrich, enriched_narrow, keep_records
 from grantscope.plans.enrichment import enriched_rows
+from grantscope.plans.jobs import fresh_target
 from grantscope.plans.sql import enriched_ctes, grant_report_sql, narrow_ctes, with_enriched
+from grantscope.sources.sinks import write_files
 from grantscope.sources.tables import (
     DEFAULT_PROFILE,
     PROFILES,
@@ -22,9 +24,6 @@ from grantscope.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-#: Names without a code or an income group that the narrow report logs of each kind.
-LOGGED_NAMES = 20
-
 
 def grants_by_income_group(
     spark: SparkSession, folder: str, profile: str = DEFAULT_PROFILE
@@ -63,17 +62,17 @@ def grants_by_income_group_all_profiles(spark: SparkSession, folder: str) -> Dat
 def narrow_export_grant_report(spark: SparkSession, folder: str) -> DataFrame:
     """Grant report over the narrow export, resolved with the notebook overrides.
 
-    Row counts around each join and the most frequent names without a code or
-    an income group are logged first.
+    Row counts around each join are logged first. The names without a code and those without
+    an income group are written to tables, whose folders and sizes are logged.
     """
     audits = narrow_export_audits(spark, folder)
     for name in ("duplicate_rows", "stage_counts"):
         for row in audits[name].collect():
             log.info("%s: %s", name, row.asDict())
     for name in ("missing_code", "missing_income"):
-        most = F.desc("records"), "countryname"
-        for row in audits[name].orderBy(*most).limit(LOGGED_NAMES).collect():
-            log.info("%s: %s", name, row.asDict())
+        target = fresh_target(spark, name.replace("_", "-"))
+        write_files(audits[name], target)
+        log.info("%s: %d names in %s", name, spark.read.parquet(target).count(), target)
     return audits["report"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from grantscope.operators.report import grants_by_income_group
 from grantscope.plans import audits as a
 from grantscope.plans import reports
 from tests.compare import assert_same
@@ -60,8 +61,20 @@ def test_deduplicated_rows_never_exceed_distinct_raw_rows(spark, request, which)
     assert enrichment.dedupe_exact_rows(spark, folder).count() <= distinct
 
 
-def test_narrow_report_logs_its_audits(spark, small, caplog):
+def test_narrow_report_logs_its_audits(spark, medium, caplog):
     with caplog.at_level("INFO", logger=reports.__name__):
-        reports.narrow_export_grant_report(spark, small)
+        reports.narrow_export_grant_report(spark, medium)
+    audits = reports.narrow_export_audits(spark, medium)
+    for record in caplog.records:
+        if record.args[0].startswith("missing"):
+            name, size, target = record.args
+            assert spark.read.parquet(target).count() == size == audits[name].count() > 20
     logged = {record.args[0] for record in caplog.records}
     assert {"duplicate_rows", "stage_counts", "missing_code", "missing_income"} == logged
+
+
+def test_junk_amounts_do_not_stop_the_grant_report(spark):
+    rows = [("High income", 9 * 10**18), ("High income", 9 * 10**18), ("Low income", 5), ("Low income", None)]
+    enriched = spark.createDataFrame(rows, "income_group string, grantamt long")
+    found = [tuple(r)[:2] for r in grants_by_income_group(enriched).collect()]
+    assert found == [("High income", None), ("Low income", 5)]
