@@ -42,10 +42,11 @@ def codes_in_texts(
     following = F.transform(
         "_words", lambda _, at: F.struct(at.alias("_start"), F.slice("_words", at + 1, longest).alias("_next"))
     )
+    # With an inner inline, Spark would filter on the size of the array first and cut the text again for every word.
     finds = (
         records.select(*key, F.inline(texts))
         .select(*key, "_field", words("_text").alias("_words"))
-        .select(*key, "_field", F.inline(following))
+        .select(*key, "_field", F.inline_outer(following))
         .join(sought, F.col("_next")[0] == F.col("_first"))
         .where(F.slice("_next", 1, F.size("_name")) == F.col("_name"))
         .groupBy(*key, "_field", "_start", (F.col("_start") + F.size("_name")).alias("_end"))
