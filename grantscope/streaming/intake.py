@@ -121,10 +121,17 @@ def start_dedupe(
         .option("checkpointLocation", checkpoint)
         .option("path", target)
     )
-    spark = records.sparkSession
-    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
     if state_provider:
-        spark.conf.set(STATE_PROVIDER_CONF, state_provider)
+        return start_with_rocksdb(records.sparkSession, writer, available_now, state_provider)
+    return _trigger(writer, available_now).start()
+
+
+def start_with_rocksdb(
+    spark: SparkSession, writer, available_now: bool = True, state_provider: str = ROCKSDB_PROVIDER
+) -> StreamingQuery:
+    """Start a query whose state is too large for executor memory; the session setting is restored."""
+    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, state_provider)
     try:
         return _trigger(writer, available_now).start()
     finally:
