@@ -1,6 +1,6 @@
 """Finding licence notices and identifier tags in texts.
 
-An Aho-Corasick automaton finds all notice phrases in one pass over the words
+An Aho-Corasick automaton finds all notice phrases and identifier tags in one pass over the words
 of a text. Licence expressions behind `SPDX-License-Identifier:` tags are read
 with a shunting-yard parser and evaluated: `or` takes the freest choice, `and`
 the least free part, and `with` keeps the licence and notes the exception.
@@ -12,6 +12,7 @@ other columns do not matter, since each text is scanned for itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
@@ -41,7 +42,7 @@ NOTICE_PHRASES = {
     "public domain": "public-domain",
 }
 TAG_PHRASE = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+TAG = b"spdx-license-identifier:"
 
 #: How free a text is to use under a licence family, by the start of the identifier.
 FREEDOM = {
@@ -63,6 +64,9 @@ FREEDOM = {
 }
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]*[A-Za-z0-9+]|[^\s()]")
+# Identifiers that are no ordinary words: with a version, an exception or a reference.
+SPECIAL_NAME = re.compile(r"[0-9]|exception|^(license|document)ref-")
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -78,24 +82,35 @@ def freedom(license_id: str) -> float:
 def postfix(expression: str) -> list[str]:
     """The expression's identifiers and operators in evaluation order (shunting-yard).
 
-    Text behind the expression, such as the end of a comment, is left out. An
-    expression that is not well formed raises ValueError.
+    The expression ends where other text begins, such as the end of a comment. A lower-case
+    operator may be an ordinary word, as in `MIT and you may copy it`: it counts only before a known
+    licence or an identifier that is no ordinary word. An expression that is not well formed raises
+    ValueError.
     """
     output: list[str] = []
     waiting: list[str] = []
     expects_name = True
-    for token in re.findall(r"[()]|[a-z0-9.+:-]*[a-z0-9+]|[^\s()]", expression.lower()):
+    # Number of waiting operators before one that may be an ordinary word.
+    doubtful: int | None = None
+    for match in TOKEN.finditer(expression):
+        token = match[0].lower()
         if expects_name:
             if token == "(":
                 waiting.append(token)
-            elif token in PRECEDENCE or not re.match(r"[a-z0-9]", token):
-                raise ValueError(f"name expected before {token!r}")
-            else:
-                output.append(token)
+                continue
+            is_name = token not in PRECEDENCE and token[0].isalnum()
+            if doubtful is not None and not (is_name and (freedom(token) or SPECIAL_NAME.search(token))):
+                del waiting[doubtful:]
                 expects_name = False
+                break
+            if not is_name:
+                raise ValueError(f"name expected before {token!r}")
+            output.append(token)
+            expects_name, doubtful = False, None
         elif token in PRECEDENCE:
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[token]:
                 output.append(waiting.pop())
+            doubtful = len(waiting) if match[0].islower() else None
             waiting.append(token)
             expects_name = True
         elif token == ")" and "(" in waiting:
@@ -103,6 +118,9 @@ def postfix(expression: str) -> list[str]:
                 output.append(operator)
         else:
             break
+    if doubtful is not None and expects_name:
+        del waiting[doubtful:]
+        expects_name = False
     if expects_name or "(" in waiting:
         raise ValueError("expression ends early")
     return output + waiting[::-1]
@@ -137,29 +155,47 @@ def _automaton() -> ahocorasick.Automaton:
     return automaton
 
 
+def tagged(raw: bytes, spaced: bytes, last_words: list[int]) -> Iterator[str]:
+    """The text behind each identifier tag, up to the next tag or the end of the line.
+
+    `last_words` are the numbers of the words that end a tag phrase. `spaced` is `raw` with
+    spaces between its words, so a word has the same place in both.
+    """
+    wanted = set(last_words)
+    ends = [m.end() + 1 for i, m in enumerate(re.finditer(rb"[^ ]+", spaced)) if i in wanted]
+    tags = [end for end in ends if raw[max(end - len(TAG), 0) : end].lower() == TAG]
+    for tag, following in zip(tags, [*(t - len(TAG) for t in tags[1:]), len(raw)], strict=True):
+        line = re.compile(rb"[^\r\n]*").match(raw, tag, following)
+        yield line[0].decode("utf-8", "replace")
+
+
 def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float]:
     """The columns that `license_scan` gives, for one text."""
-    words = text.encode("utf-8", "replace").translate(WORD_BYTES).split()
+    raw = text.encode("utf-8", "replace")
+    spaced = raw.translate(WORD_BYTES)
+    words = spaced.split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
     places: list[int] = []
     counted: set[str] = set()
     found: set[str] = set()
     values: list[float] = []
+    tags: list[int] = []
     seen, word = 0, 0
     for end, phrase in _automaton().iter(line):
-        if phrase in COUNTED_PHRASES:
-            # The word number is the number of spaces before the phrase, counted onwards.
-            word += line.count(" ", seen, end)
-            seen = end
-            places.append(word - phrase.count(" ") - 1)
-            counted.add(COUNTED_PHRASES[phrase])
-        elif phrase == TAG_PHRASE:
+        if phrase in NOTICE_PHRASES:
+            found.add(NOTICE_PHRASES[phrase])
             continue
+        # The number of words up to the phrase's end is that of the spaces before, counted onwards.
+        word += line.count(" ", seen, end)
+        seen = end
+        if phrase == TAG_PHRASE:
+            tags.append(word - 1)
         else:
-            found.add(NOTICE_PHRASES[phrase])
-    if TAG_PHRASE in line:
-        for tag in TAG.finditer(text):
-            names, value = evaluated(tag[1])
+            places.append(word - phrase.count(" ") - 1)
+            counted.add(COUNTED_PHRASES[phrase])
+    if tags:
+        for expression in tagged(raw, spaced, tags):
+            names, value = evaluated(expression)
             found |= names
             values.append(value)
     notices = counted | {x for x in found if x in FREEDOM}

@@ -5,7 +5,7 @@ token efficiency: a byte-pair vocabulary learned from text needs few tokens for
 words but many for random characters. Strings of known harmless kinds, such as
 UUIDs and checksums with their algorithm's name in front, are left out.
 
-A NULL text counts as empty and has no spans. Positions are code points, the
+A NULL text counts as empty and has no spans. Repeated rows are each scanned for themselves. Positions are code points, the
 end exclusive.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -61,13 +62,24 @@ def random_strings(text: str, count_tokens) -> list[tuple[int, int, int]]:
     ]
 
 
-def covered(span: tuple[int, int, int], base: list[tuple[int, int, int]]) -> bool:
-    """Whether the sorted spans `base` together cover the whole of `span`."""
-    at, _, end = span
-    for start, _, stop in base:
-        if start <= at:
-            at = max(at, stop)
-    return at >= end
+def uncovered(
+    spans: list[tuple[int, int, int]], base: list[tuple[int, int, int]]
+) -> list[tuple[int, int, int]]:
+    """The `spans` that the sorted spans `base` do not cover together."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, _, end in base:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    left = []
+    for span in spans:
+        stretch = bisect_right(starts, span[0]) - 1
+        if stretch < 0 or ends[stretch] < span[2]:
+            left.append(span)
+    return left
 
 
 def described(spans: list[tuple[int, int, int]]) -> str:
@@ -98,7 +110,7 @@ def scanner(ranks: bytes, mask: bool = False):
             text = text or ""
             base = known_shapes(text)
             more = random_strings(text, lambda s: len(encoding.encode_ordinary(s)))
-            yield text, base, [x for x in more if not covered(x, base)]
+            yield text, base, uncovered(more, base)
 
     def report(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

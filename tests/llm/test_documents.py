@@ -143,6 +143,12 @@ def test_licenses(spark, odd, texts):
         ("MIT OR GPL-2.0 AND CC-BY-NC-4.0", {"mit", "gpl-2.0", "cc-by-nc-4.0"}, 1.0),
         ("(MIT", set(), 0.0),
         ("AND", set(), 0.0),
+        ("MIT and you may copy it", {"mit"}, 1.0),
+        ("MIT OR Zlib", {"mit", "zlib"}, 1.0),
+        ("mit and gpl-2.0 with classpath-exception", {"mit", "gpl-2.0", "classpath-exception"}, 0.5),
+        ("(MIT or Apache-2.0) and (other words)", {"mit", "apache-2.0"}, 1.0),
+        ("MIT or", {"mit"}, 1.0),
+        ("MIT OR", set(), 0.0),
     ],
 )
 def test_license_expressions(expression, names, value):
@@ -155,6 +161,14 @@ def test_license_phrases_are_counted_in_words():
     assert found[4:] == ("cc-by,reserved", "cc-by,mit,reserved", 1.0)
 
 
+def test_license_tags_in_running_text():
+    tag = "SPDX-License-Identifier:"
+    found = licenses.scan(f"é {tag} MIT some text {tag} GPL-3.0-only\r\nor Zlib. spdx license identifier: ISC")
+    assert found[5:] == ("gpl-3.0-only,mit", 0.5)
+    assert licenses.scan(f"{tag} MIT OR {tag}GPL-3.0-only")[5:] == ("gpl-3.0-only", 0.0)
+    assert licenses.scan(f"{tag}\nMIT")[5:] == ("", 0.0)
+
+
 def test_secrets(spark, odd, texts):
     found = rows_by_id(secret_scan.document_secrets(spark, odd))
     assign = re.compile(
@@ -202,9 +216,12 @@ def test_keys_of_letters_and_keys_behind_known_shapes_are_masked(spark):
 
 
 def test_spans_cover_a_string_together():
-    assert secret_scan.covered((2, 3, 9), [(0, 0, 5), (5, 1, 9)])
-    assert not secret_scan.covered((2, 3, 9), [(0, 0, 5), (6, 1, 9)])
-    assert not secret_scan.covered((2, 3, 9), [(2, 1, 8)])
+    span = [(2, 3, 9)]
+    assert secret_scan.uncovered(span, [(0, 0, 5), (5, 1, 9)]) == []
+    assert secret_scan.uncovered(span, [(0, 0, 5), (6, 1, 9)]) == span
+    assert secret_scan.uncovered(span, [(2, 1, 8)]) == span
+    assert secret_scan.uncovered(span, [(0, 0, 9), (1, 1, 3), (20, 1, 30)]) == []
+    assert secret_scan.uncovered(span, []) == span
 
 
 def test_encoding_by_halves_equals_whole_encoding(texts):
