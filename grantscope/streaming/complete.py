@@ -1,10 +1,11 @@
 """Streaming intake that publishes an export file only once all of it has arrived.
 
 Records and manifest entries are two streams that may bring a file in any order, in pieces and long
-apart. Each micro-batch writes what it brought to `arrived`, brings the counts of the files it touched up
-to date in `progress`, and writes the records of files that are now complete to `published`. A batch only
-reads what earlier batches wrote and replaces its own folders, so one that stopped half-way is repeated
-without losing or doubling rows. Every record is written once when it arrives and once when published.
+apart. Each micro-batch enriches what it brought and writes it to `arrived`, then brings the counts of the
+files it touched up to date in `progress`. That log publishes: `published_records` returns the records of
+the files that are complete in it, so all waiting records of a file appear at once and none is read or
+written again for it. A batch replaces its own folders, and its records count once its part of the log is
+written, so one that stopped half-way is repeated without losing or doubling rows.
 """
 
 from __future__ import annotations
@@ -19,35 +20,33 @@ from grantscope.sources.tables import Dimensions
 from grantscope.streaming.intake import read_update_log, start_with_rocksdb
 
 LISTED_DDL = "struct<layout string, declared_records bigint, exported_at timestamp>"
-ARRIVED_DDL = (
-    ", ".join(f"{c} string" for c in NARROW_FIELDS)
-    + f", record_no bigint, listed {LISTED_DDL}, batch_id bigint, file_id bigint"
-)
-PROGRESS_DDL = (
-    f"file_id bigint, arrived_records bigint, listed {LISTED_DDL}, complete boolean, was_complete boolean, batch_id bigint"
-)
-PUBLISHED_DDL = f"{ENRICHED_DDL}, file_id bigint, record_no bigint, exported_at timestamp, batch_id bigint"
+ARRIVED_DDL = f"{ENRICHED_DDL}, file_id bigint, record_no bigint, listed {LISTED_DDL}, batch_id bigint"
+PROGRESS_DDL = f"file_id bigint, arrived_records bigint, listed {LISTED_DDL}, complete boolean, batch_id bigint"
 
 
-def _publisher(root: str, dims: Dimensions):
-    """foreachBatch function that stores a batch and publishes the files that it completes."""
+def _collector(root: str, dims: Dimensions):
+    """foreachBatch function that stores a batch and logs how complete the files that it touched are."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = F.col("batch_id") == batch_id
-        # With large files split, each file's rows go to few Parquet files.
-        rows = batch.hint("rebalance", "file_id")
-        rows.write.mode("overwrite").partitionBy("file_id").parquet(f"{root}/arrived/batch_id={batch_id}")
-        arrived = spark.read.schema(ARRIVED_DDL).parquet(f"{root}/arrived").where(F.col("batch_id") <= batch_id)
-
-        new = arrived.where(own).groupBy("file_id").agg(F.count("record_no").alias("n"), F.max("listed").alias("entry"))
+        # The preamble stays in, as it counts towards a file's declared records.
+        rows = enrich(batch, dims).select(*ENRICHED_FIELDS, *LOCATION_FIELDS, "listed")
+        own = f"{root}/arrived/batch_id={batch_id}"
+        rows.hint("rebalance").write.mode("overwrite").parquet(own)
+        new = (
+            spark.read.schema(ARRIVED_DDL)
+            .parquet(own)
+            .groupBy("file_id")
+            .agg(F.count("record_no").alias("n"), F.max("listed").alias("entry"))
+        )
         if batch_id:
             log = spark.read.schema(PROGRESS_DDL).parquet(f"{root}/progress").where(F.col("batch_id") < batch_id)
             before = log.groupBy("file_id").agg(
                 F.max_by(F.struct("arrived_records", "listed", "complete"), "batch_id").alias("old")
             )
         else:
-            before = spark.createDataFrame([], f"file_id bigint, old struct<arrived_records bigint, listed {LISTED_DDL}, complete boolean>")
+            nothing = f"CAST(NULL AS struct<arrived_records: bigint, listed: {LISTED_DDL}, complete: boolean>) AS old"
+            before = spark.range(0).selectExpr("id AS file_id", nothing)
         is_complete = (F.col("listed.layout") == "wide") & (
             F.col("arrived_records") >= F.coalesce("listed.declared_records", F.lit(0))
         )
@@ -59,16 +58,10 @@ def _publisher(root: str, dims: Dimensions):
                 F.coalesce("entry", "old.listed").alias("listed"),
                 F.coalesce("old.complete", F.lit(False)).alias("was_complete"),
             )
-            .withColumn("complete", F.coalesce(is_complete, F.lit(False)))
+            # What is published stays so.
+            .withColumn("complete", F.col("was_complete") | F.coalesce(is_complete, F.lit(False)))
         )
-        touched.write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
-
-        progress = spark.read.schema(PROGRESS_DDL).parquet(f"{root}/progress").where(own & F.col("complete"))
-        complete = progress.select("file_id", "was_complete", F.col("listed.exported_at").alias("exported_at"))
-        # A file that was complete before has its earlier records published already.
-        ready = arrived.drop("listed").join(complete, "file_id").where(own | ~F.col("was_complete"))
-        published = enrich(keep_records(ready), dims).select(*ENRICHED_FIELDS, *LOCATION_FIELDS, "exported_at")
-        published.write.mode("overwrite").parquet(f"{root}/published/batch_id={batch_id}")
+        touched.drop("was_complete").write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
 
     return process
 
@@ -81,7 +74,7 @@ def start_complete_files(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Publish the kept records of each wide file below `root` once the file is complete.
+    """Publish the kept records of each wide file once it is complete, for `published_records` of `root`.
 
     `records` and `manifest` are streams. A file is complete when it is listed and as many different
     records as it declares have arrived, its preamble included. Records that arrive after that are
@@ -94,14 +87,21 @@ def start_complete_files(
     writer = (
         arriving.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publisher(root.rstrip("/"), dims))
+        .foreachBatch(_collector(root.rstrip("/"), dims))
     )
     return start_with_rocksdb(records.sparkSession, writer, available_now)
 
 
 def published_records(spark: SparkSession, root: str) -> DataFrame:
     """The enriched records of all complete files."""
-    return spark.read.schema(PUBLISHED_DDL).parquet(f"{root.rstrip('/')}/published").drop("batch_id")
+    root = root.rstrip("/")
+    progress = spark.read.schema(PROGRESS_DDL).parquet(f"{root}/progress")
+    files = progress.where("complete").groupBy("file_id").agg(
+        F.max_by("listed.exported_at", "batch_id").alias("exported_at")
+    )
+    arrived = keep_records(spark.read.schema(ARRIVED_DDL).parquet(f"{root}/arrived"))
+    stored = arrived.join(progress.select("batch_id").distinct(), "batch_id", "left_semi")
+    return stored.join(files, "file_id").select(*ENRICHED_FIELDS, *LOCATION_FIELDS, "exported_at")
 
 
 def held_files(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -91,3 +92,11 @@ def test_stopped_batch_is_repeated(spark, monkeypatch):
     intake.run()
     assert intake.published() == [(1, 4), (1, 5)]
     assert intake.held() == {}
+
+
+def test_many_small_files_share_their_storage(spark):
+    intake = Intake(spark)
+    intake.land([(f, n) for f in range(60) for n in (3, 4)], [(f, "wide", 2) for f in range(60)])
+    intake.run()
+    assert intake.published() == [(f, 4) for f in range(60)]
+    assert len(list(Path(intake.root, "intake").rglob("*.parquet"))) < 60
