@@ -1,7 +1,8 @@
 """Streaming intake of landed export files.
 
 Landed files are read with Structured Streaming's file source, oldest first,
-a bounded number of files per micro-batch. Enrichment joins each micro-batch
+a bounded number of files or bytes per micro-batch. Every micro-batch has a fixed
+cost, so a bound in bytes suits folders that many small files land in. Enrichment joins each micro-batch
 with the bounded dimension tables (stream-static joins), so state is kept
 only where a job needs it: for deduplication, running totals and windows.
 
@@ -27,7 +28,7 @@ to time to pick up manifest rows of files that land later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,16 +42,24 @@ LATENESS = "400 days"
 
 
 def landed_records(
-    spark: SparkSession, landing: str, files_per_batch: int = 1, schema: str | None = None
+    spark: SparkSession,
+    landing: str,
+    files_per_batch: int = 1,
+    schema: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream of wide records from files landing under `landing`, oldest file first.
 
+    A micro-batch takes `files_per_batch` files or, if `bytes_per_batch` is given, as
+    many files as fit into it, one at least.
+
     Files may sit in `file_id=N` folders; the schema names `file_id` so the
     folder value fills it.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(schema or TABLE_SCHEMAS["projects"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", False)
         # Files are never too old to be read, however late they land.
         .option("maxFileAge", "36500000d")
@@ -169,6 +178,32 @@ def _start_update_log(rows: DataFrame, target: str, checkpoint: str, available_n
     return _trigger(writer, available_now).start()
 
 
+RUNNING_DDL = "income_group string, total_grant decimal(38,0), landed_at timestamp, file_id bigint"
+
+
+def _running_totals_writer(target: str):
+    """foreachBatch function writing the totals after each landed file to `target/batch_id=N`.
+
+    Rows without a file hold the totals before the batch. So each batch knows all groups, and the next
+    one reads no other.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("income_group", "landed_at", "file_id").agg(
+            F.sum(F.col("grantamt").cast("decimal(38,0)")).alias("total_grant")
+        )
+        if batch_id:
+            last = batch.sparkSession.read.schema(RUNNING_DDL).parquet(f"{target}/batch_id={batch_id - 1}")
+            latest = F.max_by("total_grant", F.struct("landed_at", "file_id"))
+            before = last.groupBy("income_group").agg(latest.alias("total_grant"))
+            totals = totals.unionByName(before, allowMissingColumns=True)
+        so_far = Window.partitionBy("income_group").orderBy("landed_at", "file_id")
+        rows = totals.withColumn("total_grant", F.sum("total_grant").over(so_far))
+        rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    return write
+
+
 def start_running_grants(
     records: DataFrame,
     dims: Dimensions,
@@ -178,28 +213,30 @@ def start_running_grants(
 ) -> StreamingQuery:
     """Keep grant totals per income group current as files land.
 
-    Every micro-batch emits the groups its files changed; the totals are
-    kept in the state store, so a restart neither loses nor recounts a file.
+    `records` come from `landed_records`. For every landed file, in landing order, the groups that it
+    changed are written with their new totals, however many files a micro-batch takes. A batch
+    starts from the totals of the one before, so a restart neither loses nor recounts a file.
     """
-    totals = (
-        enrich(keep_records(records), dims)
+    landed = records.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
+    grants = (
+        enrich(keep_records(landed), dims)
         .where(F.col("income_group").isNotNull())
-        .groupBy("income_group")
-        .agg(F.sum("grantamt").alias("total_grant"))
+        .select("income_group", "landed_at", "file_id", "grantamt")
     )
-    # A handful of groups needs one state partition; each further one costs a commit per file.
-    spark = records.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        return _start_update_log(totals, target, checkpoint, available_now)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    writer = grants.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _running_totals_writer(target.rstrip("/"))
+    )
+    return _trigger(writer, available_now).start()
 
 
 def running_grants_report(spark: SparkSession, target: str) -> DataFrame:
-    """The current grant report from the running totals: totals and shares."""
-    totals = read_update_log(spark, target, ["income_group"])
+    """The current grant report from the running totals: totals and shares.
+
+    A total beyond 64 bits is NULL, as in the batch report.
+    """
+    log = spark.read.schema(f"{RUNNING_DDL}, batch_id bigint").parquet(target)
+    latest = F.max_by("total_grant", F.struct("batch_id", "landed_at", "file_id"))
+    totals = log.groupBy("income_group").agg(latest.try_cast("bigint").alias("total_grant"))
     return with_share(totals, "total_grant", "share_pct").select(
         "income_group", "total_grant", "share_pct"
     )
