@@ -101,6 +101,7 @@ def start_incremental_load(
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_ROW_COUNT_CONF = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def start_dedupe(
@@ -138,16 +139,22 @@ def start_dedupe(
 def start_with_rocksdb(
     spark: SparkSession, writer, available_now: bool = True, state_provider: str = ROCKSDB_PROVIDER
 ) -> StreamingQuery:
-    """Start a query whose state is too large for executor memory; the session setting is restored."""
-    previous = spark.conf.get(STATE_PROVIDER_CONF, None)
-    spark.conf.set(STATE_PROVIDER_CONF, state_provider)
+    """Start a query whose state is too large for executor memory; the session settings are restored.
+
+    The state's rows are not counted, since that takes a lookup for every row written.
+    """
+    settings = {STATE_PROVIDER_CONF: state_provider, ROCKSDB_ROW_COUNT_CONF: "false"}
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         return _trigger(writer, available_now).start()
     finally:
-        if previous is None:
-            spark.conf.unset(STATE_PROVIDER_CONF)
-        else:
-            spark.conf.set(STATE_PROVIDER_CONF, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def update_log_writer(target: str):
