@@ -144,6 +144,28 @@ def start_with_rocksdb(
     The state's rows are not counted, since that takes a lookup for every row written.
     """
     settings = {STATE_PROVIDER_CONF: state_provider, ROCKSDB_ROW_COUNT_CONF: "false"}
+    return _start_under(spark, settings, writer, available_now)
+
+
+SMALL_STATE_PARTITIONS = 16
+
+
+def _start_with_small_state(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query that keeps few keys, whatever the number of records; the session settings are restored.
+
+    Every micro-batch opens and saves each partition of the state, so there are few. No batch is run
+    only to release expired state; the next one with records does that.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), SMALL_STATE_PARTITIONS)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return _start_under(spark, settings, writer, available_now)
+
+
+def _start_under(spark: SparkSession, settings: dict[str, str], writer, available_now: bool) -> StreamingQuery:
+    """Start a query under `settings`, which it keeps; the session's own are restored."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -182,7 +204,7 @@ def _start_update_log(rows: DataFrame, target: str, checkpoint: str, available_n
         .option("checkpointLocation", checkpoint)
         .foreachBatch(update_log_writer(target))
     )
-    return _trigger(writer, available_now).start()
+    return _start_with_small_state(rows.sparkSession, writer, available_now)
 
 
 RUNNING_DDL = "income_group string, total_grant decimal(38,0), landed_at timestamp, file_id bigint"
