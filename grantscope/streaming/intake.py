@@ -343,7 +343,7 @@ def start_unresolved_names(
         "records",
     )
     return [
-        _trigger(alerts, available_now).start(),
+        _start_with_small_state(records.sparkSession, alerts, available_now),
         _start_update_log(table, table_target, f"{checkpoint.rstrip('/')}/table", available_now),
     ]
 
